@@ -1,6 +1,7 @@
 import pytest
 
 from rill.plans import text
+from tests.conftest import data_root
 from tests.oracle import compare, duck
 
 CASES = [
@@ -13,6 +14,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, root, job, sql):
+def test_matches_sql(spark, sf, job, sql):
+    root = data_root(sf)
     assert compare(job(spark, root), duck(root), sql) is None
