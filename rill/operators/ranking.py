@@ -31,8 +31,10 @@ def top_n_lists(df: DataFrame, group_cols, order_cols, n: int, value_cols) -> Da
     ranked = top_n_per_group(df, group_cols, order_cols, n, "_rank")
     gathered = ranked.groupBy(*group_cols).agg(
         F.sort_array(F.collect_list(F.struct("_rank", *value_cols))).alias("_items"))
-    return gathered.select(*group_cols, *[
-        F.transform("_items", lambda s, c=c: s[c]).alias(c) for c in value_cols])
+    def field_of(name):
+        return lambda s: s[name]
+
+    return gathered.select(*group_cols, *[F.transform("_items", field_of(c)).alias(c) for c in value_cols])
 
 
 def with_global_position(spark: SparkSession, df: DataFrame, order_cols, name: str = "position") -> DataFrame:
