@@ -75,7 +75,12 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     picked up by later micro-batches.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # The file source treats a plain path as its own base folder, which a
+    # single Parquet file cannot be. A glob that matches exactly the table's
+    # name (its last letter as a one-character class) lets the source watch
+    # ``root`` and pick up the file, or the files of a folder by that name.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", root.rstrip("/"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return zoned(reader.parquet(table_path(root, name)))
+    path = table_path(root, name)
+    return zoned(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
