@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import events as ev
@@ -93,7 +93,7 @@ def event_outcome_counts(spark: SparkSession, root: str, out_path: str | None =
     """Send every delivered event through a chain of transforms (type tag,
     topic route, wrap) and count outcomes: a record whose transformed value
     is empty (an empty body) is a failed send; the rest are written to one
-    folder per topic. The counts are gathered as metrics of the write."""
+    folder per topic. Returns one row of success and failure counts."""
     chain = [
         lambda d: ev.with_type_header(d),
         lambda d: d.withColumn("topic", ev.route_topic(F.col("body"))),
@@ -102,13 +102,10 @@ def event_outcome_counts(spark: SparkSession, root: str, out_path: str | None =
     records = _events(spark, root, once=False)
     for step in chain:
         records = records.transform(step)
-    outcome = Observation("send_outcomes")
-    observed = records.observe(outcome, F.count_if(F.col("value").isNotNull()).alias("successes"),
-                               F.count_if(F.col("value").isNull()).alias("failures"))
     out_path = out_path or scratch_path(spark, "sent_events")
-    observed.where(F.col("value").isNotNull()).select("topic", "value").write.partitionBy("topic").text(out_path)
-    m = outcome.get
-    return spark.createDataFrame([(int(m["successes"]), int(m["failures"]))], "successes bigint, failures bigint")
+    records.where(F.col("value").isNotNull()).select("topic", "value").write.partitionBy("topic").text(out_path)
+    return records.agg(F.count_if(F.col("value").isNotNull()).alias("successes"),
+                       F.count_if(F.col("value").isNull()).alias("failures"))
 
 
 EVENT_OUTCOME_COUNTS_SQL = """
