@@ -1,0 +1,55 @@
+"""Key/value aggregations over ``(key, value)`` tables - the DataFrame
+forms of counting, reducing and grouping by key. All but the grouping into
+lists combine partially on every task before the shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+def reduce_sum(df: DataFrame, value: str = "value") -> DataFrame:
+    """Global sum (``reduce(_ + _)``)."""
+    return df.agg(F.sum(value).alias("sum"))
+
+
+def count_by_key(df: DataFrame, key: str = "key") -> DataFrame:
+    """Rows per key; a null key is a group of its own."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+
+
+def reduce_by_key(df: DataFrame, key: str = "key", value: str = "value", agg=F.sum) -> DataFrame:
+    """Combine values per key with an associative aggregate (sum, max, min...)."""
+    return df.groupBy(key).agg(agg(value).alias(value))
+
+
+def group_by_key(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """``(key, [values])`` with duplicates and nulls kept, in value order.
+    The list of a key is as large as its group: aggregate instead where the
+    consumer only needs a summary."""
+    wrapped = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"))))
+    return df.groupBy(key).agg(F.transform(wrapped, lambda s: s["v"]).alias("values"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def count_distinct_keys(df: DataFrame, key: str = "key") -> DataFrame:
+    """Exact number of distinct non-null keys."""
+    return df.agg(F.countDistinct(key).alias("keys"))
+
+
+def mean(df: DataFrame, value: str, by=()) -> DataFrame:
+    """Mean skipping nulls; an empty (or all-null) group gives null."""
+    return df.groupBy(*by).agg(F.avg(value).alias("mean"))
+
+
+def mode(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Most frequent non-null value per key beside its row count; the lowest
+    value wins a tie."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.mode(value, True).alias("mode"))

@@ -68,3 +68,25 @@ def top_k(df: DataFrame, order_cols, k: int) -> DataFrame:
     """The ``k`` first rows by a total order (``takeOrdered``): each task
     keeps its own top ``k`` and only those are merged."""
     return df.orderBy(*order_cols).limit(k)
+
+
+def sort_secondary(df: DataFrame, first: str, second: str, first_type: str | None = None,
+                   second_type: str | None = None, descending: bool = False) -> DataFrame:
+    """Order by a composite key, each part compared as its declared type
+    (for example the second field as int, then the first as string)."""
+    a = F.col(first).cast(first_type) if first_type else F.col(first)
+    b = F.col(second).cast(second_type) if second_type else F.col(second)
+    return df.orderBy(a.desc() if descending else a, b.desc() if descending else b)
+
+
+def partition_and_sort(df: DataFrame, n: int, partition_expr: Column, *sort_cols) -> DataFrame:
+    """Send each row to partition ``partition_expr`` (0..n-1, for example
+    parity or a hash) and sort every partition - one shuffle, with the sort
+    done as part of it."""
+    return df.repartition(n, F.pmod(partition_expr, F.lit(n))).sortWithinPartitions(*sort_cols)
+
+
+def first_rows(df: DataFrame, n: int, position: str) -> DataFrame:
+    """The first ``n`` rows by a position column (``take``/``first`` made
+    deterministic)."""
+    return df.orderBy(position).limit(n)

@@ -59,3 +59,48 @@ def describe(spark: SparkSession, table: str) -> DataFrame:
 def show_tables(spark: SparkSession, database: str | None = None, pattern: str | None = None) -> DataFrame:
     sql = "SHOW TABLES" + (f" IN {database}" if database else "") + (f" LIKE '{pattern}'" if pattern else "")
     return spark.sql(sql)
+
+
+def temp_view(df: DataFrame, name: str, global_view: bool = False) -> str:
+    """Register ``df`` for SQL; a global view is visible from every session
+    of the application as ``global_temp.<name>``."""
+    if global_view:
+        df.createOrReplaceGlobalTempView(name)
+        return f"global_temp.{name}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
+def sql(spark: SparkSession, text: str, args=None) -> DataFrame:
+    """SQL with bound parameters (``?`` with a list, ``:name`` with a dict);
+    values are never spliced into the text."""
+    return spark.sql(text, args=args) if args is not None else spark.sql(text)
+
+
+def save_table(df: DataFrame, table: str, path: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
+    """Save ``df`` as a catalog table whose files live at ``path``
+    (partition values come from the data; partition columns move last)."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    w = df.write.format(fmt).option("path", path)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.saveAsTable(table)
+    return spark.table(table)
+
+
+def load_into(spark: SparkSession, table: str, source: DataFrame, overwrite: bool = False) -> None:
+    """Insert rows into an existing table by column position (``LOAD DATA`` /
+    ``INSERT [OVERWRITE]``)."""
+    source.write.insertInto(table, overwrite=overwrite)
+
+
+def create_table(spark: SparkSession, table: str, ddl_columns: str, path: str, fmt: str = "parquet",
+                 partitioned_by: list[str] | None = None, options: dict | None = None) -> None:
+    """``CREATE TABLE ... USING fmt`` at ``path`` from a column DDL string."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    part = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+    spark.sql(f"CREATE TABLE {table} ({ddl_columns}) USING {fmt}{opts}{part} LOCATION '{path}'")
