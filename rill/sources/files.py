@@ -8,11 +8,12 @@ save mode refuses to overwrite an existing folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rill.functions.text import split_tokens
 
 
 def read_text(spark: SparkSession, path: str, line_col: str = "value") -> DataFrame:
@@ -26,7 +27,7 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",", text
     """Split each line on ``sep`` and bind the fields, by position, to a
     declared schema. Fields are trimmed and cast with ``try_cast`` so a bad
     field becomes null; with ``strict`` a bad field fails the job."""
-    parts = split_tokens(F.col(text_col), sep, drop_empty=False)
+    parts = F.split(F.col(text_col), re.escape(sep), -1)
     cols = []
     for i, f in enumerate(schema.fields):
         raw = F.get(parts, i)
@@ -96,9 +97,13 @@ def file_inventory(spark: SparkSession, root: str, pattern: str | None = None) -
 
 def write_text(df: DataFrame, path: str, cols=None, sep: str = ",", mode: str = "errorifexists") -> None:
     """One text line per row (``saveAsTextFile``): the columns joined by
-    ``sep``; one file per partition."""
+    ``sep``, a null field written as an empty one so fields keep their
+    positions; one file per partition."""
     cols = cols or df.columns
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]) if len(cols) > 1 else F.col(cols[0]).cast("string")
+    if len(cols) > 1:
+        line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    else:
+        line = F.col(cols[0]).cast("string")
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
