@@ -178,3 +178,24 @@ USER_URL_MODE_SQL = _VIEWS_SQL + """
 , c AS (SELECT user_id, url, count(*) AS n FROM v GROUP BY user_id, url)
 SELECT user_id, sum(n)::BIGINT AS views, arg_min(url, (-n, url)) AS top_url FROM c GROUP BY user_id
 """
+
+
+# The member directory is fixed in size; above this many rows the join is
+# left to the planner instead of being broadcast.
+MEMBER_BROADCAST_LIMIT = 1_000_000
+
+
+def member_views(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid view by a directory member with the member's name, the
+    directory joined as a broadcast after checking its size."""
+    from rill.operators.relational import join_small
+
+    members = read_table(spark, root, "members").select("user_id", "name")
+    views = valid_views(spark, root)
+    joined = join_small(views, members, "user_id", "inner", MEMBER_BROADCAST_LIMIT)
+    return joined.select("view_id", "user_id", "name", "url", "view_ts")
+
+
+MEMBER_VIEWS_SQL = _VIEWS_SQL + """
+SELECT v.view_id, v.user_id, m.name, v.url, v.view_ts FROM v JOIN members m ON v.user_id = m.user_id
+"""

@@ -82,3 +82,25 @@ SELECT date_trunc('hour', strptime(m.t, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UT
        count(DISTINCT m.ip)::BIGINT AS distinct_ips
 FROM p GROUP BY 1, 2
 """
+
+
+def requests_per_client(spark: SparkSession, root: str, salts: int = 16) -> DataFrame:
+    """Requests and bytes per client ip over parsed lines. One client sends
+    a large share of all traffic, so rows are first summed per (ip, salt)
+    and the partial sums combined per ip."""
+    from pyspark.sql import functions as F
+
+    from rill.operators.aggregates import salted_group_sum
+
+    parsed = logs.parse_access_log(_lines(spark, root)).select(
+        "ip", F.coalesce("bytes", F.lit(0)).alias("bytes"), F.lit(1).alias("requests"))
+    b = salted_group_sum(parsed, "ip", "bytes", salts, "bytes")
+    r = salted_group_sum(parsed, "ip", "requests", salts, "requests")
+    return r.join(b, "ip").select("ip", F.col("requests").cast("long"), F.col("bytes").cast("long"))
+
+
+REQUESTS_PER_CLIENT_SQL = f"""
+SELECT regexp_extract(line, '{_P}', 1) AS ip, count(*)::BIGINT AS requests,
+       coalesce(sum(try_cast(regexp_extract(line, '{_P}', 7) AS BIGINT)), 0)::BIGINT AS bytes
+FROM access_log WHERE regexp_matches(line, '{_P}') GROUP BY 1
+"""

@@ -14,3 +14,7 @@ CASES = [(getattr(clicks, n), getattr(clicks, n.upper() + "_SQL")) for n in NAME
 def test_matches_sql(spark, sf, job, sql):
     root = data_root(sf)
     assert compare(job(spark, root), duck(root), sql) is None
+
+
+def test_member_views(spark, root):
+    assert compare(clicks.member_views(spark, root), duck(root), clicks.MEMBER_VIEWS_SQL) is None

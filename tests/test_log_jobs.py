@@ -17,3 +17,7 @@ CASES = [
 def test_matches_sql(spark, sf, job, sql):
     root = data_root(sf)
     assert compare(job(spark, root), duck(root), sql) is None
+
+
+def test_requests_per_client(spark, root):
+    assert compare(logs.requests_per_client(spark, root), duck(root), logs.REQUESTS_PER_CLIENT_SQL) is None
