@@ -1,0 +1,75 @@
+"""A user-defined streaming source of text lines, built on PySpark's Python
+Data Source API.
+
+The source watches a folder of text files whose names sort in arrival order
+(for example time-stamped names). Its offset is the number of files
+consumed; each micro-batch reads the newly arrived files, one input
+partition per file, so reading is spread over the executors. Offsets are
+stored in the query checkpoint, so a restarted query resumes after the last
+committed file. The folder must be visible to the driver (for listing) and
+to the executors (for reading).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SOURCE_NAME = "rill_file_lines"
+
+
+class _FilePartition(InputPartition):
+    def __init__(self, path: str):
+        self.path = path
+
+
+class _FileLinesReader(DataSourceStreamReader):
+    def __init__(self, folder: str, suffix: str):
+        self.folder = folder
+        self.suffix = suffix
+
+    def _files(self) -> list[str]:
+        if not os.path.isdir(self.folder):
+            return []
+        return sorted(os.path.join(self.folder, n) for n in os.listdir(self.folder)
+                      if n.endswith(self.suffix) and not n.startswith("."))
+
+    def initialOffset(self) -> dict:
+        return {"files": 0}
+
+    def latestOffset(self) -> dict:
+        return {"files": len(self._files())}
+
+    def partitions(self, start: dict, end: dict):
+        return [_FilePartition(p) for p in self._files()[start["files"]:end["files"]]]
+
+    def read(self, partition):
+        with open(partition.path, encoding="utf-8", errors="replace") as f:
+            for i, line in enumerate(f):
+                yield (os.path.basename(partition.path), i, line.rstrip("\n"))
+
+    def commit(self, end: dict) -> None:
+        """Nothing to acknowledge: files stay in place for other readers."""
+
+
+class FileLinesSource(DataSource):
+    """``spark.readStream.format("rill_file_lines").load(folder)`` gives
+    ``(file, line_no, line)`` rows; option ``suffix`` (default ``.txt``)
+    selects the files."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return "file string, line_no long, line string"
+
+    def streamReader(self, schema):
+        return _FileLinesReader(self.options.get("path"), self.options.get("suffix", ".txt"))
+
+
+def register(spark: SparkSession) -> str:
+    spark.dataSource.register(FileLinesSource)
+    return SOURCE_NAME

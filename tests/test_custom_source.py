@@ -1,0 +1,32 @@
+import os
+
+from pyspark.sql import functions as F
+
+from rill.operators.text import word_count
+from rill.streaming import custom_source
+from rill.streaming.sinks import StreamRun, read_last, run_batches
+
+
+def test_custom_source_resumes_after_restart(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "incoming")
+    os.makedirs(folder)
+    name = custom_source.register(spark)
+
+    def drop(i, lines):
+        with open(os.path.join(folder, f"{i:05d}.txt"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+
+    run = StreamRun(spark, "custom", os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "out"))
+
+    def run_once():
+        lines = spark.readStream.format(name).load(folder)
+        counts = word_count(lines.select("line"))
+        run_batches(counts, run, "complete")
+        return {r["word"]: r["count"] for r in read_last(spark, run, counts.schema).collect()}
+
+    drop(0, ["a b", "b c"])
+    drop(1, ["c c"])
+    assert run_once() == {"a": 1, "b": 2, "c": 3}
+    drop(2, ["a  d"])
+    assert run_once() == {"a": 2, "b": 2, "c": 3, "d": 1}
+    assert spark.read.parquet(run.output).select(F.col("batch_id")).distinct().count() == 2
