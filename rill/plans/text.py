@@ -51,10 +51,12 @@ def token_reconcile(spark: SparkSession, root: str, out_path: str | None = None)
     lines = read_table(spark, root, "text_lines").select("line")
     out_path = out_path or scratch_path(spark, "token_reconcile")
     write_text(lines, out_path)
-    expected = total_tokens(lines).withColumnRenamed("tokens", "expected")
-    actual = total_tokens(read_text(spark, out_path), "value").withColumnRenamed("tokens", "actual")
-    return expected.crossJoin(actual).select(
-        "expected", "actual", (F.col("expected") == F.col("actual")).alias("matches"))
+    expected = total_tokens(lines).select(F.col("tokens").alias("expected"), F.lit(0).cast("long").alias("actual"))
+    actual = total_tokens(read_text(spark, out_path), "value").select(
+        F.lit(0).cast("long").alias("expected"), F.col("tokens").alias("actual"))
+    both = expected.unionByName(actual).agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
+    return both.select(F.col("expected").cast("long"), F.col("actual").cast("long"),
+                       (F.col("expected") == F.col("actual")).alias("matches"))
 
 
 TOKEN_RECONCILE_SQL = """
