@@ -293,3 +293,15 @@ def test_salted_sum_equals_plain_sum(spark):
 def test_ordered_concat(spark):
     df = spark.createDataFrame([("w", 2, "b"), ("w", 1, "a"), ("w", 3, "c")], "k string, t int, v string")
     assert rows(aggregates.ordered_concat(df, "k", "v", "t")) == [("w", "a-b-c")]
+
+
+def test_window_rows_and_duration_checks(spark):
+    import pytest
+
+    from rill.streaming import windows
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 7), "x")], "ts timestamp, w string")
+    starts = sorted(r["window_start"].minute for r in windows.window_rows(df, "ts", "15 minutes", "5 minutes").collect())
+    assert starts == [0, 5, 55]
+    with pytest.raises(ValueError):
+        windows.window_counts(df, "ts", "3 seconds", "5 seconds")
