@@ -5,30 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rill.functions.parsing import access_log_fields, access_log_matches, access_log_time, byte_count
+from rill.functions.parsing import access_log_matches, access_log_time, byte_count, with_access_log_fields
 
 
-def parse_access_log(lines: DataFrame, text_col: str = "line", keep=("line_id",)) -> DataFrame:
+def _f(name: str):
+    return F.col(f"_f_{name}")
+
+
+def parse_access_log(lines: DataFrame, text_col: str = "line", keep=("line_id",), keep_unparsed: bool = False) -> DataFrame:
     """Typed request rows for the lines that match the access-log pattern.
 
     ``user`` and ``referer`` of ``-`` become null, as do ``-`` bytes; the
     bracketed time is converted to UTC with its own offset. Lines that do
-    not match are left out (see ``unparsed_access_log``).
+    not match are left out, or with ``keep_unparsed`` kept with a false
+    ``parsed`` flag, null fields and their raw ``line`` (null on parsed rows),
+    so one pass can write both the typed rows and the quarantine.
     """
-    f = access_log_fields(text_col)
-    request_parts = F.split(f["request"], " ", -1)
-    return (lines.where(access_log_matches(text_col)).select(
+    staged = with_access_log_fields(lines, text_col)
+    request_parts = F.split(_f("request"), " ", -1)
+    ok = F.col("_ok")
+
+    def on_ok(c):
+        return F.when(ok, c)
+
+    cols = [
         *keep,
-        f["ip"].alias("ip"),
-        F.when(f["user"] != "-", f["user"]).alias("user"),
-        access_log_time(f["time"]).alias("event_ts"),
-        F.get(request_parts, 0).alias("method"),
-        F.get(request_parts, 1).alias("path"),
-        f["status"].cast("int").alias("status"),
-        byte_count(f["bytes"]).alias("bytes"),
-        F.when(f["referer"] != "-", f["referer"]).alias("referer"),
-        f["agent"].alias("agent"),
-    ))
+        on_ok(_f("ip")).alias("ip"),
+        on_ok(F.when(_f("user") != "-", _f("user"))).alias("user"),
+        on_ok(access_log_time(_f("time"))).alias("event_ts"),
+        on_ok(F.get(request_parts, 0)).alias("method"),
+        on_ok(F.get(request_parts, 1)).alias("path"),
+        on_ok(_f("status").cast("int")).alias("status"),
+        on_ok(byte_count(_f("bytes"))).alias("bytes"),
+        on_ok(F.when(_f("referer") != "-", _f("referer"))).alias("referer"),
+        on_ok(_f("agent")).alias("agent"),
+    ]
+    if keep_unparsed:
+        return staged.select(*cols, ok.alias("parsed"), F.when(~ok, F.col(text_col)).alias("line"))
+    return staged.where(ok).select(*cols)
 
 
 def unparsed_access_log(lines: DataFrame, text_col: str = "line") -> DataFrame:
@@ -44,14 +58,14 @@ def log_stats(lines: DataFrame, text_col: str = "line") -> DataFrame:
     grouping is a partial aggregate before the shuffle, so a hot client
     costs one row per task.
     """
-    f = access_log_fields(text_col)
-    ok = access_log_matches(text_col)
-    keyed = ok & (f["user"] != "-")
-    rows = lines.select(
-        F.when(keyed, f["ip"]).alias("ip"),
-        F.when(keyed, f["user"]).alias("user"),
-        F.when(keyed, f["request"]).alias("request"),
-        F.when(ok, F.coalesce(byte_count(f["bytes"]), F.lit(0))).otherwise(F.lit(0)).alias("_bytes"),
+    staged = with_access_log_fields(lines, text_col)
+    ok = F.col("_ok")
+    keyed = ok & (_f("user") != "-")
+    rows = staged.select(
+        F.when(keyed, _f("ip")).alias("ip"),
+        F.when(keyed, _f("user")).alias("user"),
+        F.when(keyed, _f("request")).alias("request"),
+        F.when(ok, F.coalesce(byte_count(_f("bytes")), F.lit(0))).otherwise(F.lit(0)).alias("_bytes"),
     )
     return rows.groupBy("ip", "user", "request").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("_bytes").cast("long").alias("bytes"))

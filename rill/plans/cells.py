@@ -105,9 +105,12 @@ def cells_column_mean(spark: SparkSession, root: str, out_path: str | None = Non
     used = ages.where(is_integer_text(F.col("value"))).select(F.trim("value").cast("long").alias("age"))
     result = used.agg(F.count(F.lit(1)).alias("rows_used"), F.avg("age").cast("double").alias("mean_age"))
     out_path = out_path or scratch_path(spark, "student_age_mean")
-    result.select(F.concat_ws(",", "rows_used", F.coalesce(F.col("mean_age").cast("string"), F.lit("")))
-                  .alias("value")).coalesce(1).write.text(out_path)
-    return result
+    # Computed once: the one-row result is stored, then exported from there.
+    result.write.parquet(f"{out_path}/table")
+    stored = spark.read.parquet(f"{out_path}/table")
+    stored.select(F.concat_ws(",", "rows_used", F.coalesce(F.col("mean_age").cast("string"), F.lit("")))
+                  .alias("value")).write.text(f"{out_path}/text")
+    return stored
 
 
 CELLS_COLUMN_MEAN_SQL = _BASE_SQL + """

@@ -41,18 +41,23 @@ v AS (
 """
 
 
-def click_parse(spark: SparkSession, root: str, out_path: str | None = None,
-                quarantine_path: str | None = None) -> DataFrame:
+def click_parse(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Typed views (each view once) written as a table; malformed lines go
-    with their view_id to a quarantine folder. Returns the typed table."""
-    parsed = parsed_views(spark, root)
-    out_path = out_path or scratch_path(spark, "views")
-    quarantine_path = quarantine_path or scratch_path(spark, "views_quarantine")
-    parsed.where("valid").select(*VIEW_COLUMNS).write.parquet(out_path)
+    with their view_id to a quarantine folder. One pass writes both,
+    partitioned by the ``valid`` flag: ``valid=true`` is the typed table,
+    ``valid=false`` the quarantine (view_id and line). Returns the typed
+    table."""
     views = read_table(spark, root, "page_views").dropDuplicates(["view_id"])
-    (cs.parse_views(views, keep=("view_id", "line")).where(~F.col("valid"))
-     .select("view_id", "line").write.parquet(quarantine_path))
-    return spark.read.parquet(out_path)
+    parsed = cs.parse_views(views, keep=("view_id", "view_ts", "line"))
+    out_path = out_path or scratch_path(spark, "views_parsed")
+    (parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+     .write.partitionBy("valid").parquet(out_path))
+    return spark.read.parquet(f"{out_path}/valid=true").select(*VIEW_COLUMNS)
+
+
+def quarantined_views(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The quarantine written by ``click_parse``: view_id and raw line."""
+    return spark.read.parquet(f"{parsed_path}/valid=false").select("view_id", "line")
 
 
 CLICK_PARSE_SQL = _VIEWS_SQL + "SELECT * FROM v"

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rill.functions.parsing import ACCESS_LOG_PATTERN
 from rill.operators import logs
+from rill.operators.relational import spread
 from rill.session import scratch_path
 from rill.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_log").select("line_id", "line")
+    # Parsing is CPU-bound: make sure every core gets lines even when the
+    # log arrives in few splits.
+    return spread(read_table(spark, root, "access_log").select("line_id", "line"))
 
 
 def log_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -38,16 +41,21 @@ FROM p GROUP BY 1, 2, 3
 """
 
 
-def log_parse_typed(spark: SparkSession, root: str, out_path: str | None = None,
-                    quarantine_path: str | None = None) -> DataFrame:
+def log_parse_typed(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Typed request rows written as a table; lines that do not parse go,
-    with their line_id, to a quarantine folder. Returns the typed table."""
-    lines = _lines(spark, root)
-    out_path = out_path or scratch_path(spark, "access_log_typed")
-    quarantine_path = quarantine_path or scratch_path(spark, "access_log_quarantine")
-    logs.parse_access_log(lines).write.parquet(out_path)
-    logs.unparsed_access_log(lines).write.parquet(quarantine_path)
-    return spark.read.parquet(out_path)
+    with their line_id, to a quarantine folder. One pass writes both: the
+    output is partitioned by the ``parsed`` flag, so ``parsed=true`` holds
+    the typed table and ``parsed=false`` the quarantined lines. Returns the
+    typed table."""
+    out_path = out_path or scratch_path(spark, "access_log_parsed")
+    logs.parse_access_log(_lines(spark, root), keep_unparsed=True).write.partitionBy("parsed").parquet(out_path)
+    typed = spark.read.parquet(f"{out_path}/parsed=true")
+    return typed.select("line_id", "ip", "user", "event_ts", "method", "path", "status", "bytes", "referer", "agent")
+
+
+def quarantined_log_lines(spark: SparkSession, parsed_path: str) -> DataFrame:
+    """The quarantine written by ``log_parse_typed``: line_id and raw line."""
+    return spark.read.parquet(f"{parsed_path}/parsed=false").select("line_id", "line")
 
 
 LOG_PARSE_TYPED_SQL = f"""

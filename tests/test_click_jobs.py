@@ -18,3 +18,11 @@ def test_matches_sql(spark, sf, job, sql):
 
 def test_member_views(spark, root):
     assert compare(clicks.member_views(spark, root), duck(root), clicks.MEMBER_VIEWS_SQL) is None
+
+
+def test_click_quarantine_holds_the_malformed_lines(spark, root, tmp_dir):
+    out = f"{tmp_dir}/views"
+    typed = clicks.click_parse(spark, root, out)
+    bad = clicks.quarantined_views(spark, out)
+    distinct = spark.read.parquet(f"{root}/page_views.parquet").select("view_id").distinct().count()
+    assert typed.count() + bad.count() == distinct and bad.count() > 0

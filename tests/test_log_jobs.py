@@ -21,3 +21,12 @@ def test_matches_sql(spark, sf, job, sql):
 
 def test_requests_per_client(spark, root):
     assert compare(logs.requests_per_client(spark, root), duck(root), logs.REQUESTS_PER_CLIENT_SQL) is None
+
+
+def test_parse_and_quarantine_cover_every_line(spark, root, tmp_dir):
+    out = f"{tmp_dir}/parsed"
+    typed = logs.log_parse_typed(spark, root, out)
+    quarantined = logs.quarantined_log_lines(spark, out)
+    total = spark.read.parquet(f"{root}/access_log.parquet").count()
+    assert typed.count() + quarantined.count() == total
+    assert quarantined.where("line IS NULL").count() == 0
