@@ -30,3 +30,14 @@ def test_als_beats_the_global_mean(spark, root):
     rmse = out.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
     base = pairs.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
     assert rmse <= 0.8 * base
+
+
+def test_held_out_accuracy(spark, root):
+    from rill.operators import ml as mlops
+
+    pts = ml._points(spark, root).withColumn("_fold", F.pmod(F.xxhash64("point_id"), F.lit(5)))
+    train, test = pts.where("_fold <> 0"), pts.where("_fold = 0")
+    model = mlops.fit_logistic(train)
+    scored = mlops.predict_logistic(model, test)
+    acc = scored.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    assert test.count() > 50 and acc >= 0.8
