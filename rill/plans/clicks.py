@@ -138,19 +138,21 @@ def click_user_sessions(spark: SparkSession, root: str, gap: str = "30 minutes")
                     F.col("events").alias("views"), F.col("distinct").cast("long").alias("distinct_urls"))
 
 
-_SESSIONS_SQL = """
-, g AS (
+SESSIONS_SQL = """
+, dts AS (SELECT DISTINCT {key}, {ts} FROM {src}),
+g AS (
   SELECT *, CASE WHEN lag({ts}) OVER (PARTITION BY {key} ORDER BY {ts}) IS NULL
                    OR epoch_us({ts}) - epoch_us(lag({ts}) OVER (PARTITION BY {key} ORDER BY {ts})) > {gap_us}
                  THEN 1 ELSE 0 END AS brk
-  FROM {src}
-), s AS (
-  SELECT *, sum(brk) OVER (PARTITION BY {key} ORDER BY {ts} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM dts
+), sids AS (
+  SELECT {key}, {ts},
+         sum(brk) OVER (PARTITION BY {key} ORDER BY {ts} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM g
-)
+), s AS (SELECT e.*, sids.sid FROM {src} e JOIN sids USING ({key}, {ts}))
 """
 
-CLICK_USER_SESSIONS_SQL = _VIEWS_SQL + _SESSIONS_SQL.format(ts="view_ts", key="user_id", gap_us=1800 * 10**6,
+CLICK_USER_SESSIONS_SQL = _VIEWS_SQL + SESSIONS_SQL.format(ts="view_ts", key="user_id", gap_us=1800 * 10**6,
                                                             src="vt") + """
 SELECT user_id, min(view_ts) AS session_start, max(view_ts) AS session_end,
        ((epoch_us(max(view_ts)) - epoch_us(min(view_ts))) // 1000)::BIGINT AS duration_ms,

@@ -19,6 +19,7 @@ from rill.operators import clickstream as cs
 from rill.operators import events as ev
 from rill.operators.ranking import top_n_per_group
 from rill.operators.text import word_count, word_occurrences
+from rill.plans.clicks import SESSIONS_SQL
 from rill.plans.sqlwin import bucket, window_starts
 from rill.plans.text import WORD_COUNT_SQL
 from rill.streaming import state
@@ -241,18 +242,10 @@ def stream_word_sessions(spark: SparkSession, root: str, gap: str = "10 minutes"
 
 
 def _sessions_sql(gap_us: int) -> str:
-    return f"""
+    return """
 WITH o AS (SELECT sent_ts, unnest(string_split(line, ' ')) AS word FROM text_lines),
-e AS (SELECT word AS session_id, sent_ts FROM o WHERE word <> ''),
-g AS (
-  SELECT *, CASE WHEN lag(sent_ts) OVER (PARTITION BY session_id ORDER BY sent_ts) IS NULL
-                   OR epoch_us(sent_ts) - epoch_us(lag(sent_ts) OVER (PARTITION BY session_id ORDER BY sent_ts)) > {gap_us}
-                 THEN 1 ELSE 0 END AS brk
-  FROM e
-), s AS (
-  SELECT *, sum(brk) OVER (PARTITION BY session_id ORDER BY sent_ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
-  FROM g
-)
+e AS (SELECT word AS session_id, sent_ts FROM o WHERE word <> '')
+""" + SESSIONS_SQL.format(key="session_id", ts="sent_ts", gap_us=gap_us, src="e") + """
 SELECT session_id, min(sent_ts) AS session_start,
        ((epoch_us(max(sent_ts)) - epoch_us(min(sent_ts))) // 1000)::BIGINT AS duration_ms, count(*)::BIGINT AS events
 FROM s GROUP BY session_id, sid

@@ -134,10 +134,13 @@ def convert_format(spark: SparkSession, source_fmt: str, source_path: str, colum
 
 
 def write_bucketed(df: DataFrame, table: str, buckets: int, bucket_cols, sort_cols=None, partition_by=None,
-                   mode: str = "errorifexists") -> None:
+                   mode: str = "errorifexists", path: str | None = None) -> None:
     """Catalog table bucketed (and optionally sorted) by key, so later joins
-    and aggregations on the key skip their shuffle."""
+    and aggregations on the key skip their shuffle. With ``path`` the files
+    live there (an external table) instead of in the warehouse."""
     w = df.write.mode(mode).bucketBy(buckets, *bucket_cols)
+    if path:
+        w = w.option("path", path)
     if sort_cols:
         w = w.sortBy(*sort_cols)
     if partition_by:

@@ -15,7 +15,8 @@ def spark():
     from rill.session import build_session
 
     ckpt = tempfile.mkdtemp(prefix="rill-tests-")
-    spark = build_session("local[8]", "rill-tests", 8, {"spark.checkpoint.dir": ckpt})
+    spark = build_session("local[8]", "rill-tests", 8, {"spark.checkpoint.dir": ckpt,
+                                                         "spark.sql.warehouse.dir": f"{ckpt}/warehouse"})
     spark.sparkContext.setCheckpointDir(ckpt)
     yield spark
     spark.stop()

@@ -305,3 +305,18 @@ def test_window_rows_and_duration_checks(spark):
     assert starts == [0, 5, 55]
     with pytest.raises(ValueError):
         windows.window_counts(df, "ts", "3 seconds", "5 seconds")
+
+
+def test_maintained_inbox_equals_joined_feed(spark):
+    rnd = random.Random(11)
+    edges = spark.createDataFrame(
+        sorted({(f, a, 0) for f in range(1, 8) for a in rnd.sample(range(1, 6), 3) if f != a}),
+        "follower_id long, followee_id long, since_ms long")
+    posts = [(f"{a}_{t}", a, t, "x") for t in range(1, 40) for a in [rnd.randint(1, 5)]]
+    inbox = spark.createDataFrame([], "follower_id long, author_id long, posted_ms long, post_key string")
+    for start in range(0, len(posts), 10):
+        batch = spark.createDataFrame(posts[start:start + 10], "post_key string, author_id long, posted_ms long, content string")
+        inbox = feed.publish(inbox, edges, batch, per_author=2)
+    all_posts = spark.createDataFrame(posts, "post_key string, author_id long, posted_ms long, content string")
+    joined = feed.home_feed(edges, all_posts, 2).select("follower_id", "author_id", "posted_ms", "post_key")
+    assert rows(inbox) == rows(joined)

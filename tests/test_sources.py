@@ -61,7 +61,8 @@ def test_catalog_tables_views_and_parameters(spark, tmp_dir):
     name = catalog.temp_view(df, "records_view", global_view=True)
     assert spark.newSession().sql(f"SELECT count(*) FROM {name}").first()[0] == 100
     assert catalog.sql(spark, "SELECT count(*) FROM rill_case_db.records WHERE key BETWEEN ? AND ?", [5, 7]).first()[0] == 3
-    files.write_bucketed(df, "rill_case_db.bucketed", 4, ["key"], ["key"])
+    spark.sql("DROP TABLE IF EXISTS rill_case_db.bucketed")
+    files.write_bucketed(df, "rill_case_db.bucketed", 4, ["key"], ["key"], path=f"{tmp_dir}/bucketed")
     assert spark.table("rill_case_db.bucketed").count() == 100
     catalog.external_table(spark, "rill_case_db.ext", f"{tmp_dir}/records")
     assert spark.table("rill_case_db.ext").count() == 100
