@@ -79,3 +79,10 @@ def test_session_updates_emit_one_row_per_touched_key(spark, root):
     expected = {r["word"]: r["count"] for r in word_count(spark, root).collect()}
     assert {r["session_id"]: r["num_events"] for r in live} == expected
     assert expired == expected
+
+
+def test_stream_with_no_input_yet_returns_an_empty_result(spark, tmp_dir):
+    stage = os.path.join(tmp_dir, "stage")
+    os.makedirs(os.path.join(stage, "text_lines.parquet"))
+    out = streams.stream_running_word_total(spark, stage)
+    assert out.columns == ["word", "total"] and out.count() == 0
