@@ -320,3 +320,14 @@ def test_maintained_inbox_equals_joined_feed(spark):
     all_posts = spark.createDataFrame(posts, "post_key string, author_id long, posted_ms long, content string")
     joined = feed.home_feed(edges, all_posts, 2).select("follower_id", "author_id", "posted_ms", "post_key")
     assert rows(inbox) == rows(joined)
+
+
+def test_sample_with_replacement_is_seeded_and_drawn_from_the_rows(spark):
+    from rill.operators.sampling import sample_with_replacement
+
+    df = spark.createDataFrame([(i, f"r{i}") for i in range(20)], "id long, v string")
+    a = sample_with_replacement(df, 50, 7, "id")
+    b = sample_with_replacement(df, 50, 7, "id")
+    got = sorted((r["draw"], r["id"]) for r in a.collect())
+    assert len(got) == 50 and got == sorted((r["draw"], r["id"]) for r in b.collect())
+    assert {i for _, i in got} <= set(range(20)) and len({i for _, i in got}) < 50
