@@ -63,7 +63,7 @@ def run_batches(stream: DataFrame, run: StreamRun, mode: str = "append",
                 raise TimeoutError(f"stream {run.name} did not finish within {timeout_s}s")
         else:
             _wait_until_caught_up(query, timeout_s or 3600)
-            query.awaitTermination(drain_timeouts)
+            _wait_until_state_empty(query, drain_timeouts)
     finally:
         if query.isActive:
             query.stop()
@@ -84,6 +84,20 @@ def _wait_until_caught_up(query, deadline_s: float) -> None:
     raise TimeoutError(f"stream did not catch up within {deadline_s}s")
 
 
+def _wait_until_state_empty(query, deadline_s: float) -> None:
+    """Block until every stateful operator holds no rows (all keys expired),
+    or for at most ``deadline_s`` seconds."""
+    start = time.monotonic()
+    while time.monotonic() - start < deadline_s:
+        if query.exception():
+            return
+        progress = query.lastProgress
+        ops = (progress or {}).get("stateOperators") or []
+        if ops and all(op.get("numRowsTotal", 1) == 0 for op in ops):
+            return
+        time.sleep(0.5)
+
+
 def _batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
     try:
         return spark.read.parquet(run.output)
