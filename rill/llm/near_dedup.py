@@ -8,15 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.llm.common import LOWER, mix, slices, stored, word_hashes
 
 ROWS_PER_BAND = 4
+SLOTS = 96  # the first ones serve the bands, all of them the comparison of sketches
 MISSED = 1e-5
 PAIRS_PER_MEMBER = 4
-SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
+NIBBLES = 16  # slots whose last four bits share a 64-bit number
+SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
 NEAR_GROUPS_SHINGLES_SQL = r"""
 WITH w AS (SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -80,23 +82,36 @@ def superminhash(sets: list[np.ndarray], m: int) -> np.ndarray:
 
 def sketches(docs: DataFrame, width: int, bands: int) -> DataFrame:
     """Per document: set size, a digest of the whole set, band keys and a short signature."""
-    m = bands * ROWS_PER_BAND
-
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(batches):
             sets = shingle_sets(list(frame["text"]), width)
-            slots = mix(superminhash(sets, m).view(np.uint64))
+            slots = mix(superminhash(sets, SLOTS).view(np.uint64))
             keys = np.zeros((len(sets), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
             for i in range(ROWS_PER_BAND):
-                keys = mix(keys * np.uint64(0xD1342543DE82EF95) + slots[:, i::ROWS_PER_BAND])
+                keys = mix(keys * np.uint64(0xD1342543DE82EF95) + slots[:, i:bands * ROWS_PER_BAND:ROWS_PER_BAND])
+            short = np.zeros((len(sets), SLOTS // NIBBLES), np.uint64)
+            for i in range(SLOTS):
+                short[:, i // NIBBLES] |= (slots[:, i] & np.uint64(15)) << np.uint64(4 * (i % NIBBLES))
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
                 "set_key": [np.array([s.sum(), mix(s).sum(), len(s)], np.uint64).tobytes() for s in sets],
-                "bands": list(keys.view(np.int64)), "sketch": [x.tobytes() for x in slots.astype(np.uint16)]})
+                "bands": list(keys.view(np.int64)), "sketch": list(short.view(np.int64))})
 
     return docs.select("doc_id", "text").mapInPandas(sketch, SKETCHES)
 
 
+def alike(a: Column, b: Column, likeness: float) -> Column:
+    """Whether two sketches agree in as many slots as sets of this likeness do, give or take five standard deviations."""
+    equal = F.lit(0)
+    for i in range(SLOTS // NIBBLES):
+        x = a[i].bitwiseXOR(b[i])
+        for shift in (1, 2):
+            x = x.bitwiseOR(F.shiftright(x, shift))
+        equal += F.bit_count(F.bitwise_not(x).bitwiseAND(F.lit(0x1111111111111111)))
+    share = likeness + (1 - likeness) / 16
+    return equal >= SLOTS * share - 5 * math.sqrt(SLOTS * share * (1 - share))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,11 +180,12 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Documents without words or text are linked with nothing. Columns other than
     doc_id and text are ignored; an empty table gives no rows.
 
-    Equal sets are merged first. While the pairs still apart in some bucket far
-    outnumber its members, each member is tried against one hub of its bucket, and
-    what is linked counts as one from then on. The pairs still apart at the end are
-    all tried. So work follows a group's size, not its square, and components lose
-    no link but those that banding misses (at most 1 in 100,000).
+    Equal sets are merged first. While there are far more pairs to try than bucket
+    members, and while it helps, each member is tried against one hub of its bucket
+    only; what is linked then counts as one. All pairs that are still apart at the end
+    are tried, by their sketches first. So a large group costs work by its size and
+    not its square, and components lose no link but those that banding misses (at
+    most 1 in 100,000).
     """
     likeness = percent / 100
     bands = math.ceil(math.log(MISSED) / math.log(1 - likeness**ROWS_PER_BAND))
@@ -178,49 +194,36 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     same = found.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     same = stored(same, "shingle-sets")
-    members = same.select(F.explode("bands").alias("bucket"), "node")
+    members = same.select(F.explode("bands").alias("bucket"), "node", "sketch")
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
     nodes = members.select("node").distinct()
     texts = stored(docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), "candidate-texts")
-    outline = stored(same.join(nodes, "node", "left_semi").select("node", "sketch"), "candidate-sketches")
-
-    # Five standard deviations below the wanted share of equal slots.
-    slots = bands * ROWS_PER_BAND
-    enough = slots * likeness - 5 * math.sqrt(slots * likeness * (1 - likeness))
-
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1) for s in (a, b))
-        return pd.Series((x == y).sum(axis=1) >= enough)
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(outline.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-        return stored(verified(pairs.where(alike("sketch_a", "sketch_b")).select("a", "b"), texts, width, percent), "links")
 
     labels = nodes.withColumn("root", F.col("node"))
-    links, size, turn, stuck, last = None, members.count(), 0, False, False
+    links, size, turn, before, last = None, members.count(), 0, math.inf, False
     while not last:
         labelled = stored(members.join(labels, "node"), "labelled")
         per_root = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"), F.count("*").alias("roots"))
         apart = per_root.where("roots > 1")
         left = apart.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        last = stuck or left <= PAIRS_PER_MEMBER * size
+        last = left <= PAIRS_PER_MEMBER * size or left > before / 2
+        before = left
         labelled = labelled.join(apart.select("bucket"), "bucket", "left_semi")
         if last:
-            other = labelled.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = labelled.withColumnRenamed("node", "a").join(other, "bucket").where("a < b and root <> root_b")
+            other = labelled
         else:
-            hubs = labelled.groupBy("bucket").agg(
-                F.min_by(F.struct("node", "root"), F.xxhash64("node", "bucket", F.lit(turn))).alias("hub"))
-            pairs = labelled.join(hubs, "bucket").where("root <> hub.root").select(
-                F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-        new = confirm(pairs.select("a", "b").distinct())
-        stuck = new.isEmpty()
+            other = labelled.groupBy("bucket").agg(
+                F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", "bucket", F.lit(turn))).alias("hub")).select("bucket", "hub.*")
+        one, two = labelled.alias("one"), other.alias("two")
+        pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root"))
+                         & (F.col("one.node") < F.col("two.node") if last else F.lit(True))
+                         & alike(F.col("one.sketch"), F.col("two.sketch"), likeness))
+        pairs = pairs.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+        new = stored(verified(pairs, texts, width, percent), "links")
         turn += 1
-        if not stuck:
+        if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             labels = stored(nodes.join(components(links), nodes["node"] == F.col("linked"), "left").select(
                 "node", F.coalesce("root", "node").alias("root")), "labels")
