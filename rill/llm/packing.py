@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -17,27 +19,29 @@ from rill.llm.common import slices, stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RUNS = "length long, from_rank long, copies long, per_sequence long, first_sequence long, first_offset long"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
-def word_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Text to token ids by the tokenizer in ``path``, which must treat runs
-    between white space independently. Ids of such runs are remembered."""
+@cache
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """Text to token ids (packed, 32 bits each) by the tokenizer in ``path``, which must
+    treat runs between white space independently. Ids of such runs are remembered,
+    for all tasks that a Python worker runs."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(text: str) -> np.ndarray:
+    def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        new = [w for w in set(words) if w not in known]
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = list(dict.fromkeys(words))
+                new = list(set(words))
             for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4")
-        return np.concatenate([known[w] for w in words])
+                known[word] = array("I", code.ids).tobytes()
+        return b"".join([known[w] for w in words])
 
     return encode
 
@@ -56,13 +60,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         from pyspark import SparkFiles
 
         encode = word_encoder(SparkFiles.get(name))
-        end = np.array([end_id], "<u4")
+        end = array("I", [end_id]).tobytes()
         for frame in slices(batches):
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.concatenate([encode(text), end]) if text else end
-                rows += [(doc_id, i, s, min(capacity, len(ids) - s), zlib.crc32(ids[s:s + capacity]))
-                         for i, s in enumerate(range(0, len(ids), capacity))]
+                ids = encode(text or "") + end
+                size = len(ids) // 4
+                rows += [(doc_id, i, s, min(capacity, size - s), zlib.crc32(ids[4 * s:4 * (s + capacity)]))
+                         for i, s in enumerate(range(0, size, capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)

@@ -9,6 +9,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -106,6 +107,13 @@ class Segmenter:
         return b"".join([bytes((values[i],)) if i in values else names[i].replace(GAP, " ").encode() for i in ids]).decode()[1:]
 
 
+@cache
+def segmenter_of(path: str, dropout: float, seed: int) -> Segmenter:
+    """One segmenter for all tasks that a Python worker runs."""
+    with open(path, "rb") as file:
+        return Segmenter(file.read(), dropout, seed)
+
+
 def segment(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: (doc_id, n_tokens, ids, lossless).
 
@@ -119,8 +127,7 @@ def segment(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int =
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import SparkFiles
 
-        with open(SparkFiles.get(name), "rb") as file:
-            segmenter = Segmenter(file.read(), dropout, seed)
+        segmenter = segmenter_of(SparkFiles.get(name), dropout, seed)
         for frame in slices(batches):
             texts = [t or "" for t in frame["text"]]
             ids = [segmenter.encode(t, 0 if d is None or d != d else int(d)) for t, d in zip(texts, frame["doc_id"])]
