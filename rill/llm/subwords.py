@@ -20,7 +20,7 @@ from rill.llm.common import slices
 GAP = "▁"  # stands for a space in the vocabulary
 CHUNK = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 VARIANTS = 4
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 1_000_000
 
 
 class Segmenter:
@@ -37,15 +37,16 @@ class Segmenter:
         pieces = SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
         self.bytes: dict[int, int] = {}
-        self.names = [pieces.id_to_piece(i) for i in range(pieces.vocab_size())]
-        self.priority: dict[str, float] = {}
-        for i, name in enumerate(self.names):
+        self.priority: dict[str, int] = {}
+        self.decoded: list[bytes] = []
+        for i in range(pieces.vocab_size()):
+            name = pieces.id_to_piece(i)
+            self.decoded.append(bytes((int(name[3:5], 16),)) if pieces.is_byte(i) else name.replace(GAP, " ").encode())
             if pieces.is_byte(i):
                 self.bytes[int(name[3:5], 16)] = i
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
                 self.ids[name] = i
-                self.priority[name] = -pieces.get_score(i)
-        self.values = {i: b for b, i in self.bytes.items()}
+                self.priority[name] = int(-pieces.get_score(i))
         self.limit = int(dropout * 2**32)
         self.seed = seed
         self.known: dict[tuple[str, int], list[int]] = {}
@@ -53,18 +54,18 @@ class Segmenter:
     def cut(self, chunk: str, variant: int) -> list[int]:
         """Merge neighbouring pieces, best first, until none is left to merge."""
         key = zlib.crc32(f"{self.seed} {variant} {chunk}".encode("utf-8", "replace"))
-        priority = self.priority
+        priority, limit = self.priority, self.limit
         part: list[str | None] = list(chunk)
         size = len(part)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(priority[a + b], i, a + b) for i, (a, b) in enumerate(zip(chunk, chunk[1:])) if a + b in priority]
         heapq.heapify(agenda)
         while agenda:
-            _, i, merged = heapq.heappop(agenda)
+            rank, i, merged = heapq.heappop(agenda)
             j = after[i] if part[i] is not None else size
             if j >= size or part[i] + part[j] != merged:
                 continue
-            if self.limit and (key ^ zlib.crc32(merged.encode(), i)) * 0x9E3779B1 % 2**32 < self.limit:
+            if limit and ((key ^ rank * 0x85EBCA6B) + i * 0xC2B2AE35) * 0x9E3779B1 >> 7 & 0xFFFFFFFF < limit:
                 continue
             part[i], part[j] = merged, None
             after[i] = k = after[j]
@@ -101,10 +102,8 @@ class Segmenter:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        values, names = self.values, self.names
-        if self.values.keys().isdisjoint(ids):
-            return "".join([names[i] for i in ids]).replace(GAP, " ")[1:]
-        return b"".join([bytes((values[i],)) if i in values else names[i].replace(GAP, " ").encode() for i in ids]).decode()[1:]
+        decoded = self.decoded
+        return b"".join([decoded[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
 @cache
