@@ -78,7 +78,7 @@ def byte_count(raw_bytes: Column) -> Column:
 
 def is_integer_text(s: Column) -> Column:
     """True when the trimmed text is an optionally signed run of digits."""
-    return F.coalesce(F.trim(s).rlike(r"^[+-]?\d+$"), F.lit(False))
+    return F.coalesce(F.trim(s).rlike(r"^[+-]?\d+\z"), F.lit(False))
 
 
 def int_or_null(s: Column) -> Column:

@@ -4,16 +4,14 @@ A cell table has one row per cell version::
 
     table_name, row_key, family, qualifier, ts (long), value (string)
 
-Mutations (puts and timestamp-based deletes) are applied with anti and
-outer joins against small per-key delete tables; reads pick versions with
-grouped maxima or row-number limits, so a hot row never has to fit in a
-single task: aggregates combine partially on every task, joins let adaptive
-execution split a skewed key, and the version limit runs before the shuffle.
+Puts and deletes are resolved by one aggregate per version; reads pick versions
+with grouped maxima or row-number limits. Both work by cell, so a row with many
+cells is shared out, up to the join with the newest delete of each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.operators.ranking import top_n_per_group
@@ -23,29 +21,27 @@ ROW = ["table_name", "row_key"]
 CELL_COLUMNS = COORDS + ["ts", "value"]
 
 
-def resolve_puts(mutations: DataFrame) -> DataFrame:
-    """One version per (coordinates, ts): among puts at the same coordinates
-    and timestamp the one written last (greatest mutation_id) wins."""
-    puts = mutations.where(F.col("op") == "put")
-    return (puts.groupBy(*COORDS, "ts")
-            .agg(F.max_by(F.struct("value"), "mutation_id").alias("_v"))
-            .select(*COORDS, "ts", F.col("_v.value").alias("value")))
-
-
-def apply_deletes(versions: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Remove the versions that deletes cover, whatever their log order:
-    ``delete_cell`` its exact version, ``delete_column`` versions at or
-    before its ts at its coordinates, ``delete_row`` versions at or before
-    its ts in every column of the row."""
-    cell_dels = mutations.where(F.col("op") == "delete_cell").select(*COORDS, "ts").distinct()
-    col_dels = (mutations.where(F.col("op") == "delete_column")
-                .groupBy(*COORDS).agg(F.max("ts").alias("_col_del")))
-    row_dels = (mutations.where(F.col("op") == "delete_row")
-                .groupBy(*ROW).agg(F.max("ts").alias("_row_del")))
-    out = versions.join(cell_dels, COORDS + ["ts"], "left_anti")
-    out = out.join(col_dels, COORDS, "left").where(F.col("_col_del").isNull() | (F.col("ts") > F.col("_col_del")))
-    out = out.join(row_dels, ROW, "left").where(F.col("_row_del").isNull() | (F.col("ts") > F.col("_row_del")))
-    return out.select(*CELL_COLUMNS)
+def surviving_versions(mutations: DataFrame) -> DataFrame:
+    """Replay a mutation log: the versions that no delete covers, whatever the
+    order of the log.
+
+    Among puts at the same coordinates and ts, the one written last wins.
+    ``delete_cell`` removes its exact version, ``delete_column`` the versions at
+    or before its ts at its coordinates, ``delete_row`` those in every column of
+    the row. A null family or qualifier is a coordinate like any other. Puts and
+    deletes meet in one aggregate; a hot row is split by its cells, and only the
+    newest delete of each row is joined.
+    """
+    op = F.col("op")
+    versions = mutations.where(op != "delete_row").groupBy(*COORDS, "ts").agg(
+        F.max_by(F.when(op == "put", F.struct("value")), F.when(op == "put", F.col("mutation_id"))).alias("_put"),
+        F.max(op == "delete_cell").alias("_gone"), F.max(op == "delete_column").alias("_column"))
+    cut = F.max(F.when(F.col("_column"), F.col("ts"))).over(Window.partitionBy(*COORDS))
+    left = versions.withColumn("_cut", cut).where(
+        F.col("_put").isNotNull() & ~F.col("_gone") & (F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))))
+    rows = mutations.where(op == "delete_row").groupBy(*ROW).agg(F.max("ts").alias("_row"))
+    return (left.join(rows, ROW, "left").where(F.col("_row").isNull() | (F.col("ts") > F.col("_row")))
+            .select(*COORDS, "ts", F.col("_put.value").alias("value")))
 
 
 def newest_versions(cells: DataFrame, n: int, version_col: str | None = None) -> DataFrame:
@@ -60,8 +56,7 @@ def newest_versions(cells: DataFrame, n: int, version_col: str | None = None) ->
 def apply_mutations(mutations: DataFrame, max_versions: int = 3) -> DataFrame:
     """Replay a mutation log into the versioned cell table, keeping at most
     ``max_versions`` versions per cell."""
-    survivors = apply_deletes(resolve_puts(mutations), mutations)
-    return newest_versions(survivors, max_versions)
+    return newest_versions(surviving_versions(mutations), max_versions)
 
 
 def latest(cells: DataFrame) -> DataFrame:
@@ -157,15 +152,14 @@ def filter_column_value(cells: DataFrame, family: str, qualifier: str, test: Col
         failing = tested.where(~F.coalesce(test, F.lit(False))).select(*ROW).distinct()
         out = cells.join(failing, ROW, "left_anti")
     if exclude_tested:
-        out = out.where(~((F.col("family") == family) & (F.col("qualifier") == qualifier)))
+        out = out.where(~(F.col("family").eqNullSafe(family) & F.col("qualifier").eqNullSafe(qualifier)))
     return out
 
 
 def to_rows(cells: DataFrame, qualifiers: list[str], key_col: str = "row_key") -> DataFrame:
     """One record per row key with a column per listed qualifier (latest
     cells in, null where the row lacks the qualifier)."""
-    wanted = cells.where(F.col("qualifier").isin(qualifiers))
-    return wanted.groupBy("row_key").agg(*[
+    return cells.groupBy("row_key").agg(*[
         F.max(F.when(F.col("qualifier") == q, F.struct("ts", "value"))).getField("value").alias(q)
         for q in qualifiers]).withColumnRenamed("row_key", key_col)
 
@@ -182,7 +176,7 @@ def import_lines(lines: DataFrame, qualifiers: list[str], sep: str = ",", family
     the next fields map to ``qualifiers``; lines with another field count
     are skipped. Values are kept as written."""
     parts = F.split(F.col(text_col), sep, -1)
-    ok = (F.size(parts) == len(qualifiers) + 1) & F.get(parts, 0).rlike(r"^\d+$")
+    ok = (F.size(parts) == len(qualifiers) + 1) & F.get(parts, 0).rlike(r"^\d+\z")
     stacked = lines.where(ok).select(
         F.get(parts, 0).alias("row_key"),
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qualifiers]).alias("qualifier"),

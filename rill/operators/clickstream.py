@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def _int_field(s, kind: str):
-    return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast(kind))
+    return F.when(s.rlike(r"^[+-]?\d+\z"), s.try_cast(kind))
 
 
 def parse_views(views: DataFrame, text_col: str = "line", keep=("view_id", "view_ts")) -> DataFrame:

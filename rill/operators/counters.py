@@ -13,7 +13,7 @@ def counter_entries(df: DataFrame, text_col: str = "body", entry_sep: str = ";",
     parts = F.split(F.col("_e"), kv_sep, -1)
     count_text = F.trim(F.get(parts, 1))
     return (entries
-            .where((F.size(parts) == 2) & count_text.rlike(r"^\d+$"))
+            .where((F.size(parts) == 2) & count_text.rlike(r"^\d+\z"))
             .select(F.upper(F.trim(F.get(parts, 0))).alias("name"), count_text.try_cast("long").alias("count"))
             .where(F.col("count").isNotNull()))
 

@@ -52,15 +52,14 @@ def pagerank(spark: SparkSession, edges: DataFrame, iterations: int = 10, src: s
     return ranks
 
 
-def transitive_closure(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst",
-                       max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(src, dst, depth)`` for every pair joined by a path of length >= 1,
     with the length of the shortest path.
 
     Semi-naive rounds: only the pairs found in the last round are extended
     by one edge, and pairs already known are removed with an anti join, so
     every round's work is proportional to the new pairs. Stops when a round
-    finds nothing; raises if ``max_rounds`` is reached.
+    finds nothing.
     """
     e = materialize(spark, edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
                     .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct(), "closure_edges")
@@ -70,8 +69,6 @@ def transitive_closure(spark: SparkSession, edges: DataFrame, src: str = "src",
     frontier = spark.read.parquet(paths[0])
     depth = 1
     while True:
-        if depth >= max_rounds:
-            raise RuntimeError(f"transitive closure did not converge in {max_rounds} rounds")
         depth += 1
         known = spark.read.parquet(*paths)
         step = (frontier.select("src", F.col("dst").alias("a")).join(e, "a")

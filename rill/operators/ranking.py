@@ -83,7 +83,7 @@ def partition_and_sort(df: DataFrame, n: int, partition_expr: Column, *sort_cols
     """Send each row to partition ``partition_expr`` (0..n-1, for example
     parity or a hash) and sort every partition - one shuffle, with the sort
     done as part of it."""
-    return df.repartition(n, F.pmod(partition_expr, F.lit(n))).sortWithinPartitions(*sort_cols)
+    return df.repartitionById(n, F.pmod(partition_expr, F.lit(n)).cast("int")).sortWithinPartitions(*sort_cols)
 
 
 def first_rows(df: DataFrame, n: int, position: str) -> DataFrame:

@@ -28,8 +28,7 @@ def kept_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_cells(spark: SparkSession, root: str) -> DataFrame:
-    m = _mutations(spark, root)
-    return cells.latest(cells.apply_deletes(cells.resolve_puts(m), m))
+    return cells.latest(cells.surviving_versions(_mutations(spark, root)))
 
 
 _BASE_SQL = """
@@ -41,9 +40,9 @@ WITH puts AS (
 ), surv AS (
   SELECT p.* FROM puts p
   WHERE NOT EXISTS (SELECT 1 FROM cell_mutations d WHERE d.op = 'delete_cell' AND d.table_name = p.table_name
-                    AND d.row_key = p.row_key AND d.family = p.family AND d.qualifier = p.qualifier AND d.ts = p.ts)
+                    AND d.row_key = p.row_key AND d.family IS NOT DISTINCT FROM p.family AND d.qualifier IS NOT DISTINCT FROM p.qualifier AND d.ts = p.ts)
     AND NOT EXISTS (SELECT 1 FROM cell_mutations d WHERE d.op = 'delete_column' AND d.table_name = p.table_name
-                    AND d.row_key = p.row_key AND d.family = p.family AND d.qualifier = p.qualifier AND p.ts <= d.ts)
+                    AND d.row_key = p.row_key AND d.family IS NOT DISTINCT FROM p.family AND d.qualifier IS NOT DISTINCT FROM p.qualifier AND p.ts <= d.ts)
     AND NOT EXISTS (SELECT 1 FROM cell_mutations d WHERE d.op = 'delete_row' AND d.table_name = p.table_name
                     AND d.row_key = p.row_key AND p.ts <= d.ts)
 ), ranked AS (
@@ -93,7 +92,7 @@ SELECT row_key,
        max(value) FILTER (WHERE qualifier = 'sex') AS sex,
        max(value) FILTER (WHERE qualifier = 'age') AS age,
        max(value) FILTER (WHERE qualifier = 'department') AS department
-FROM latest WHERE table_name = 'student' AND family = 'info' AND qualifier IN ('name', 'sex', 'age', 'department')
+FROM latest WHERE table_name = 'student' AND family = 'info'
 GROUP BY row_key
 """
 
@@ -102,7 +101,7 @@ def cells_column_mean(spark: SparkSession, root: str, out_path: str | None = Non
     """Mean of the latest integer student ages, also written as one text line
     ``rows_used,mean_age``."""
     ages = cells.get_column(_student_info_latest(spark, root), "info", "age")
-    used = ages.where(is_integer_text(F.col("value"))).select(F.trim("value").cast("long").alias("age"))
+    used = ages.where(is_integer_text(F.col("value"))).select(F.trim("value").cast("double").alias("age"))
     result = used.agg(F.count(F.lit(1)).alias("rows_used"), F.avg("age").cast("double").alias("mean_age"))
     out_path = out_path or scratch_path(spark, "student_age_mean")
     # Computed once: the one-row result is stored, then exported from there.
@@ -114,7 +113,7 @@ def cells_column_mean(spark: SparkSession, root: str, out_path: str | None = Non
 
 
 CELLS_COLUMN_MEAN_SQL = _BASE_SQL + """
-SELECT count(*)::BIGINT AS rows_used, avg(trim(value)::BIGINT)::DOUBLE AS mean_age
+SELECT count(*)::BIGINT AS rows_used, avg(trim(value)::DOUBLE) AS mean_age
 FROM latest WHERE table_name = 'student' AND family = 'info' AND qualifier = 'age'
   AND regexp_full_match(trim(value), '[+-]?[0-9]+')
 """
@@ -193,7 +192,7 @@ SELECT row_key, family, qualifier, ts, value FROM latest
 WHERE table_name = 'student' AND row_key NOT IN ({_FAILING_DEPT})
 """
 CELLS_FILTER_COLUMN_EXCLUDE_SQL = CELLS_FILTER_COLUMN_VALUE_SQL + \
-    " AND NOT (family = 'info' AND qualifier = 'department')"
+    " AND NOT (family IS NOT DISTINCT FROM 'info' AND qualifier IS NOT DISTINCT FROM 'department')"
 
 
 def cells_filter_prefixes(spark: SparkSession, root: str, row_prefix: str = "9500001",

@@ -50,9 +50,9 @@ def click_parse(spark: SparkSession, root: str, out_path: str | None = None) ->
     views = read_table(spark, root, "page_views").dropDuplicates(["view_id"])
     parsed = cs.parse_views(views, keep=("view_id", "view_ts", "line"))
     out_path = out_path or scratch_path(spark, "views_parsed")
-    (parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
-     .write.partitionBy("valid").parquet(out_path))
-    return spark.read.parquet(f"{out_path}/valid=true").select(*VIEW_COLUMNS)
+    parsed = parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    parsed.write.partitionBy("valid").parquet(out_path)
+    return spark.read.schema(parsed.schema).parquet(out_path).where("valid").select(*VIEW_COLUMNS)
 
 
 def quarantined_views(spark: SparkSession, parsed_path: str) -> DataFrame:
@@ -187,20 +187,12 @@ SELECT user_id, sum(n)::BIGINT AS views, arg_min(url, (-n, url)) AS top_url FROM
 """
 
 
-# The member directory is fixed in size; above this many rows the join is
-# left to the planner instead of being broadcast.
-MEMBER_BROADCAST_LIMIT = 1_000_000
-
-
 def member_views(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid view by a directory member with the member's name, the
-    directory joined as a broadcast after checking its size."""
-    from rill.operators.relational import join_small
-
+    """Every valid view by a directory member with the member's name. The
+    planner broadcasts the directory when its size in bytes allows."""
     members = read_table(spark, root, "members").select("user_id", "name")
     views = valid_views(spark, root)
-    joined = join_small(views, members, "user_id", "inner", MEMBER_BROADCAST_LIMIT)
-    return joined.select("view_id", "user_id", "name", "url", "view_ts")
+    return views.join(members, "user_id").select("view_id", "user_id", "name", "url", "view_ts")
 
 
 MEMBER_VIEWS_SQL = _VIEWS_SQL + """

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rill.functions.parsing import ACCESS_LOG_PATTERN
 from rill.operators import logs
-from rill.operators.relational import spread
 from rill.session import scratch_path
 from rill.tables import read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    # Parsing is CPU-bound: make sure every core gets lines even when the
-    # log arrives in few splits.
-    return spread(read_table(spark, root, "access_log").select("line_id", "line"))
+    return read_table(spark, root, "access_log").select("line_id", "line")
 
 
 def log_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +46,9 @@ def log_parse_typed(spark: SparkSession, root: str, out_path: str | None = None)
     the typed table and ``parsed=false`` the quarantined lines. Returns the
     typed table."""
     out_path = out_path or scratch_path(spark, "access_log_parsed")
-    logs.parse_access_log(_lines(spark, root), keep_unparsed=True).write.partitionBy("parsed").parquet(out_path)
-    typed = spark.read.parquet(f"{out_path}/parsed=true")
+    parsed = logs.parse_access_log(_lines(spark, root), keep_unparsed=True)
+    parsed.write.partitionBy("parsed").parquet(out_path)
+    typed = spark.read.schema(parsed.schema).parquet(out_path).where("parsed")
     return typed.select("line_id", "ip", "user", "event_ts", "method", "path", "status", "bytes", "referer", "agent")
 
 
@@ -92,19 +91,11 @@ FROM p GROUP BY 1, 2
 """
 
 
-def requests_per_client(spark: SparkSession, root: str, salts: int = 16) -> DataFrame:
-    """Requests and bytes per client ip over parsed lines. One client sends
-    a large share of all traffic, so rows are first summed per (ip, salt)
-    and the partial sums combined per ip."""
-    from pyspark.sql import functions as F
-
-    from rill.operators.aggregates import salted_group_sum
-
-    parsed = logs.parse_access_log(_lines(spark, root)).select(
-        "ip", F.coalesce("bytes", F.lit(0)).alias("bytes"), F.lit(1).alias("requests"))
-    b = salted_group_sum(parsed, "ip", "bytes", salts, "bytes")
-    r = salted_group_sum(parsed, "ip", "requests", salts, "requests")
-    return r.join(b, "ip").select("ip", F.col("requests").cast("long"), F.col("bytes").cast("long"))
+def requests_per_client(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes per client ip over parsed lines. Every task first sums
+    its own lines, so a client with a large share of all traffic costs one row per task."""
+    return logs.parse_access_log(_lines(spark, root)).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
 
 
 REQUESTS_PER_CLIENT_SQL = f"""

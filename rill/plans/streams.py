@@ -8,7 +8,6 @@ resumes the job: only data that arrived since is processed.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,7 +22,7 @@ from rill.plans.clicks import SESSIONS_SQL
 from rill.plans.sqlwin import bucket, window_starts
 from rill.plans.text import WORD_COUNT_SQL
 from rill.streaming import state
-from rill.streaming.sinks import StreamRun, read_all, read_last, run_batches
+from rill.streaming.sinks import StreamRun, read_all, read_batches, read_last, run_batches
 from rill.tables import read_table, read_table_stream
 
 # Seed counts of the seeded running totals.
@@ -46,7 +45,7 @@ def stream_batch_word_count(spark: SparkSession, root: str, checkpoint: str | No
     run = StreamRun(spark, "batch_word_count", checkpoint, output)
     run_batches(_lines(spark, root, max_files).select("line"), run, "append",
                 per_batch=lambda b: word_count(b))
-    return spark.read.parquet(run.output).select(F.col("batch_id").cast("long"), "word", "count")
+    return read_batches(spark, run, "word string, count bigint")
 
 
 def stream_tumbling_word_count(spark: SparkSession, root: str, checkpoint: str | None = None,
@@ -222,10 +221,8 @@ def stream_session_updates(spark: SparkSession, root: str, timeout: str = "10 se
     run = StreamRun(spark, "session_updates", checkpoint, output)
     occ = word_occurrences(_lines(spark, root), keep=["sent_ts"])
     result = state.session_updates(occ, "word", "sent_ts", timeout)
-    wait = pd.Timedelta(timeout).total_seconds() + 3
-    run_batches(result, run, "update", drain_timeouts=wait)
-    return spark.read.parquet(run.output).select(F.col("batch_id").cast("long"), "session_id", "duration_ms",
-                                                 "num_events", "expired")
+    run_batches(result, run, "update", until_expired=True)
+    return read_batches(spark, run, result.schema)
 
 
 def stream_word_sessions(spark: SparkSession, root: str, gap: str = "10 minutes", checkpoint: str | None = None,

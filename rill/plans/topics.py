@@ -38,7 +38,7 @@ FROM topic_records GROUP BY topic, partition
 def topic_offset_range(spark: SparkSession, root: str) -> DataFrame:
     """Records of the listed partitions from their start offsets on."""
     starts = spark.createDataFrame(START_OFFSETS, "topic string, partition int, start long")
-    kept = ev.from_offsets(_records(spark, root), starts)
+    kept = ev.one_per_offset(ev.from_offsets(_records(spark, root, once=False), starts))
     return kept.select("topic", "partition", "offset", "ts", utf8_or_null("value").alias("value"))
 
 

@@ -14,14 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "rill", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "rill", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Session with the settings the jobs assume: UTC clock, adaptive execution,
     Arrow transfer for pandas functions, no web UI."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,6 +30,8 @@ def build_session(master: str = "local[*]", app: str = "rill", shuffle_partition
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -32,17 +32,15 @@ class StreamRun:
 
 
 def run_batches(stream: DataFrame, run: StreamRun, mode: str = "append",
-                per_batch: Callable[[DataFrame], DataFrame] | None = None,
-                drain_timeouts: float | None = None, timeout_s: float | None = 3600) -> None:
+                per_batch: Callable[[DataFrame], DataFrame] | None = None, until_expired: bool = False) -> None:
     """Run ``stream`` until it has processed everything available, writing
     each micro-batch (after the optional ``per_batch`` transform) to its own
-    folder under ``run.output``.
+    folder under ``run.output``. A failed query raises its error.
 
     Queries with processing-time state timeouts always ask for another
-    batch, so they cannot use an ``availableNow`` trigger; pass
-    ``drain_timeouts`` (seconds) to run them on a one-second trigger
-    instead: all available data is processed, the query then keeps running
-    for that long so expired state is emitted, and is stopped.
+    batch, so they cannot use an ``availableNow`` trigger. With
+    ``until_expired`` they run on a one-second trigger until all data is
+    read and all their state has expired, however long that takes.
     """
     out = run.output
 
@@ -52,50 +50,23 @@ def run_batches(stream: DataFrame, run: StreamRun, mode: str = "append",
 
     writer = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
               .option("checkpointLocation", run.checkpoint))
-    if drain_timeouts is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime="1 second").start()
+    if not until_expired:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime="1 second").start()
     try:
-        if drain_timeouts is None:
-            finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-            if finished is False:
-                raise TimeoutError(f"stream {run.name} did not finish within {timeout_s}s")
-        else:
-            _wait_until_caught_up(query, timeout_s or 3600)
-            _wait_until_state_empty(query, drain_timeouts)
+        while query.isActive and not _idle(query.lastProgress):
+            time.sleep(0.5)
     finally:
-        if query.isActive:
-            query.stop()
+        query.stop()
     if query.exception():
         raise query.exception()
 
 
-def _wait_until_caught_up(query, deadline_s: float) -> None:
-    """Block until a completed batch found no new input (or the deadline)."""
-    start = time.monotonic()
-    while time.monotonic() - start < deadline_s:
-        if query.exception():
-            return
-        progress = query.recentProgress
-        if progress and progress[-1].get("numInputRows", 0) == 0 and len(progress) > 1:
-            return
-        time.sleep(0.5)
-    raise TimeoutError(f"stream did not catch up within {deadline_s}s")
-
-
-def _wait_until_state_empty(query, deadline_s: float) -> None:
-    """Block until every stateful operator holds no rows (all keys expired),
-    or for at most ``deadline_s`` seconds."""
-    start = time.monotonic()
-    while time.monotonic() - start < deadline_s:
-        if query.exception():
-            return
-        progress = query.lastProgress
-        ops = (progress or {}).get("stateOperators") or []
-        if ops and all(op.get("numRowsTotal", 1) == 0 for op in ops):
-            return
-        time.sleep(0.5)
+def _idle(progress) -> bool:
+    """Whether the last batch found no input and left no state."""
+    return progress is not None and progress["numInputRows"] == 0 and all(
+        op["numRowsTotal"] == 0 for op in progress["stateOperators"])
 
 
 def _batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
@@ -105,6 +76,13 @@ def _batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
 
 
+def read_batches(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
+    """Everything the query wrote, with the batch that wrote it first; no rows
+    when nothing has arrived."""
+    b = _batches(spark, run, schema)
+    return b.select(F.col("batch_id").cast("long"), *[c for c in b.columns if c != "batch_id"])
+
+
 def read_all(spark: SparkSession, run: StreamRun, schema) -> DataFrame:
     """Everything the query appended, over all batches."""
     return _batches(spark, run, schema).drop("batch_id")

@@ -46,8 +46,8 @@ def session_updates(events: DataFrame, key: str, ts: str, timeout: str = "10 sec
     """Per key, one update per micro-batch that touches it:
     ``(session_id, duration_ms, num_events, expired=false)``; after
     ``timeout`` of processing-time silence a final row with ``expired=true``
-    is emitted and the state dropped. The session start is the first event
-    seen and never moves back for a late event; the end is the latest event
+    is emitted and the state dropped. The session start is the earliest event
+    of its first micro-batch and never moves back for a late event; the end is the latest event
     time."""
     timeout_ms = int(pd.Timedelta(timeout).total_seconds() * 1000)
     schema = "session_id string, duration_ms long, num_events long, expired boolean"
@@ -59,17 +59,12 @@ def session_updates(events: DataFrame, key: str, ts: str, timeout: str = "10 sec
             yield pd.DataFrame({"session_id": [k[0]], "duration_ms": [end - start], "num_events": [n],
                                 "expired": [True]})
             return
-        start, end, n = state.get if state.exists else (None, None, 0)
-        for c in chunks:
-            ms = c["_ms"]
-            if len(ms) == 0:
-                continue
-            if start is None:
-                start = int(ms.min())
-            end = int(ms.max()) if end is None else max(end, int(ms.max()))
-            n += len(ms)
-        if start is None:
+        times = [(int(c["_ms"].min()), int(c["_ms"].max()), len(c)) for c in chunks if len(c)]
+        if not times:
             return
+        first, last, found = min(t[0] for t in times), max(t[1] for t in times), sum(t[2] for t in times)
+        start, end, n = state.get if state.exists else (first, last, 0)
+        end, n = max(end, last), n + found
         state.update((start, end, n))
         state.setTimeoutDuration(timeout_ms)
         yield pd.DataFrame({"session_id": [k[0]], "duration_ms": [end - start], "num_events": [n],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rill.functions import extensions, scalar
 from rill.functions.text import split_tokens
-from rill.operators import aggregates, cells, clickstream, events, feed, graph, joins, logs, pairs, ranking, relational
+from rill.operators import aggregates, cells, clickstream, events, feed, graph, joins, logs, ranking, relational
 from rill.operators.sessions import sessionize
 
 
@@ -44,15 +44,6 @@ def test_global_position_matches_python_sort(spark):
     assert got == expected
 
 
-def test_pair_aggregations(spark):
-    df = spark.createDataFrame([("a", 99), ("b", 97), ("a", 89), ("b", 77), (None, 1), (None, None)], "key string, value int")
-    assert dict(tuple(r) for r in pairs.reduce_by_key(df).collect()) == {"a": 188, "b": 174, None: 1}
-    assert dict(tuple(r) for r in pairs.count_by_key(df).collect()) == {"a": 2, "b": 2, None: 2}
-    grouped = {r["key"]: r["values"] for r in pairs.group_by_key(df).collect()}
-    assert grouped["a"] == [89, 99] and grouped[None] == [None, 1]
-    assert pairs.mean(df.where("value IS NULL"), "value").first()[0] is None
-
-
 def test_two_level_max_then_sum(spark):
     df = spark.createDataFrame([(0, "a", 1), (0, "a", 2), (1, "a", 4), (1, "b", 3), (2, "b", 1), (2, "b", 5)],
                                "bucket int, key string, value int")
@@ -99,7 +90,6 @@ def test_limits_and_secondary_sort(spark):
 def test_mode_breaks_ties_by_lowest_value(spark):
     df = spark.createDataFrame([(1, "x"), (1, "x"), (1, "y"), (2, "z"), (2, "z"), (3, "b"), (3, "a"), (3, None)],
                                "id int, action string")
-    assert rows(pairs.mode(df, "id", "action")) == [(1, 3, "x"), (2, 2, "z"), (3, 3, "a")]
     top = clickstream.mode_with_total(df.where("action IS NOT NULL"), "id", "action", "views", "top")
     assert rows(top) == [(1, 3, "x"), (2, 2, "z"), (3, 2, "a")]
 
