@@ -78,7 +78,8 @@ def prototypes(docs: DataFrame, learn: Column) -> tuple[list[str], np.ndarray]:
             lang = frame["lang"].to_numpy()
             for name in set(lang):
                 sums[name] = sums.get(name, 0) + vectors[lang == name].sum(axis=0, dtype=float)
-        yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
 
     parts = docs.where(learn & F.col("lang").isNotNull()).select("lang", "text").mapInPandas(bundle, "lang string, vector array<double>")
     added = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
