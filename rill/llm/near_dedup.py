@@ -20,14 +20,6 @@ PAIRS_PER_MEMBER = 4
 NIBBLES = 16  # slots whose last four bits share a 64-bit number
 SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
-NEAR_GROUPS_SHINGLES_SQL = r"""
-WITH w AS (SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                                             '[^\x20\x09-\x0D]+') AS w FROM documents)
-SELECT doc_id, CASE WHEN text IS NULL OR len(w) = 0 THEN 0 WHEN len(w) < 3 THEN 1
-       ELSE len(list_distinct(list_transform(range(1, len(w) - 1), i -> w[i:i + 2]))) END AS n_shingles
-FROM w JOIN documents USING (doc_id)
-"""
-
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text: runs of ``width`` words, after

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rill.llm import (common, exact_dedup, fingerprints, fixity, language, language_model, near_dedup, packing, subwords,
-                      toxicity, web_text)
+from rill.llm import (common, exact_dedup, fingerprints, fixity, language, language_model, near_dedup, packing, queries,
+                      subwords, toxicity, web_text)
+from tests.oracle import compare, duck
 
 DOCS = "doc_id long, text string, lang string, norm string, block string, node long"
 WORDS = [a + b for a in "ba de fi go lu ma ne po ri su".split() for b in "kar len mis nor tup".split()]
@@ -53,6 +54,10 @@ def test_exact_groups(docs, texts, empty):
     assert exact_dedup.exact_groups(empty).isEmpty()
 
 
+def test_exact_duplicates_match_sql(spark, small_root):
+    assert compare(queries.exact_duplicates(spark, small_root), duck(small_root), exact_dedup.EXACT_GROUPS_SQL) is None
+
+
 def shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
