@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -20,28 +20,46 @@ from rill.llm.common import slices, stored
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RUNS = "length long, from_rank long, copies long, per_sequence long, first_sequence long, first_offset long"
 CACHED_WORDS = 1_000_000
+ENDS = frozenset(".,;:!?")
+
+
+def plain_forms(words: Iterable[str]) -> dict[str, tuple[str, str]]:
+    """Each word as a lower-case stem and the punctuation mark behind it, if any."""
+    forms = {}
+    for word in words:
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in ENDS and word[-2:-1].isalpha() else (word, "")
+        forms[word] = (stem.lower() if stem.isascii() else stem, mark)
+    return forms
 
 
 @cache
-def word_encoder(path: str) -> Callable[[str], bytes]:
-    """Text to token ids (packed, 32 bits each) by the tokenizer in ``path``, which must
-    treat runs between white space independently. Ids of such runs are remembered,
-    for all tasks that a Python worker runs."""
+def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Texts to token ids (packed, 32 bits each) by the tokenizer in ``path``.
+
+    It must treat runs between white space independently, ignore the case of A to Z
+    and split letters from the punctuation behind them: then a rare word is encoded
+    once for all its forms. Ids are remembered for all tasks that a Python worker runs.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", code.ids).tobytes()
-        return b"".join([known[w] for w in words])
+    def learn(words: Iterable[str]) -> None:
+        words = list(words)
+        for word, code in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = array("I", code.ids).tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        forms = plain_forms(set().union(*split).difference(known))
+        learn({part for form in forms.values() for part in form}.difference(known))
+        for word, (stem, mark) in forms.items():
+            known[word] = known[stem] + known[mark]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 
@@ -63,8 +81,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         end = array("I", [end_id]).tobytes()
         for frame in slices(batches):
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(frame["doc_id"], encode([text or "" for text in frame["text"]])):
+                ids += end
                 size = len(ids) // 4
                 rows += [(doc_id, i, s, min(capacity, size - s), zlib.crc32(ids[4 * s:4 * (s + capacity)]))
                          for i, s in enumerate(range(0, size, capacity))]

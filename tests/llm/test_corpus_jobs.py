@@ -125,7 +125,7 @@ def test_remembered_words_encode_like_whole_texts(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole, encode = Tokenizer.from_file(path), packing.word_encoder(path)
     for text in [*filter(None, texts), "it's  o'clock now\r\nÁ <|endoftext|>x"]:
-        assert np.frombuffer(encode(text), np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode([text])[0], np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_exact_complements_are_used():
