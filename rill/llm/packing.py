@@ -38,7 +38,8 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     It must treat runs between white space independently, ignore the case of A to Z
     and split letters from the punctuation behind them: then a rare word is encoded
-    once for all its forms. Ids are remembered for all tasks that a Python worker runs.
+    once for all its forms. Words of the letters a to z must reach its merges unchanged.
+    Ids are remembered for all tasks that a Python worker runs.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
     from tokenizers import Tokenizer
@@ -47,8 +48,13 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     known: dict[str, bytes] = {}
 
     def learn(words: Iterable[str]) -> None:
-        words = list(words)
-        for word, code in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                known[word] = array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes()
+            else:
+                others.append(word)
+        for word, code in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[word] = array("I", code.ids).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
