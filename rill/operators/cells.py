@@ -182,3 +182,13 @@ def import_lines(lines: DataFrame, qualifiers: list[str], sep: str = ",", family
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qualifiers]).alias("qualifier"),
                                F.slice(parts, 2, len(qualifiers)).alias("value"))).alias("_c"))
     return stacked.select("row_key", F.lit(family).alias("family"), "_c.qualifier", "_c.value")
+
+
+def newest_by_family(cells: DataFrame, limits: dict[str, int], default: int, version_col: str = "version") -> DataFrame:
+    """Keep as many newest versions of each cell as its family allows: ``limits``
+    by family, ``default`` for all others and the null family. Versions are
+    numbered from 1, the newest."""
+    limit = F.lit(default)
+    for family, n in limits.items():
+        limit = F.when(F.col("family") == family, n).otherwise(limit)
+    return newest_versions(cells, max(default, *limits.values()), version_col).where(F.col(version_col) <= limit)

@@ -3,7 +3,7 @@ windowed metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,25 @@ def mode_with_total(df: DataFrame, key: str, value: str, total_col: str = "views
     return counts.groupBy(key).agg(
         F.sum("_n").cast("long").alias(total_col),
         F.min_by(value, F.struct((-F.col("_n")).alias("a"), F.col(value).alias("b"))).alias(mode_col))
+
+
+def page_transitions(views: DataFrame, gap_minutes: int = 30, bucket_hours: int = 2) -> DataFrame:
+    """``(user_id, from_url, to_url)`` for every move within a session; entries come
+    from null and exits go to null. A gap of more than ``gap_minutes`` ends a session.
+
+    Views are put in order within (user, time bucket), and the ends of the buckets are
+    then joined up, so that a busy user is never sorted whole in one task.
+    """
+    at = F.struct(F.unix_micros("view_ts").alias("us"), "view_id", "url")
+    views = views.select("user_id", at.alias("to")).withColumn("bucket", F.floor(F.col("to.us") / (bucket_hours * 3_600_000_000)))
+    inside = views.withColumn("from", F.lag("to").over(Window.partitionBy("user_id", "bucket").orderBy("to")))
+    ends = views.groupBy("user_id", "bucket").agg(F.min("to").alias("first"), F.max("to").alias("last"))
+    by_user = Window.partitionBy("user_id").orderBy("bucket")
+    across = ends.select("user_id", F.lag("last").over(by_user).alias("from"), F.col("first").alias("to"))
+    final = ends.groupBy("user_id").agg(F.max("last").alias("from")).withColumn("to", F.lit(None).cast(ends.schema["last"].dataType))
+    steps = inside.where("from IS NOT NULL").select("user_id", "from", "to").unionByName(across).unionByName(final)
+    move = F.struct(F.col("from.url").alias("from_url"), F.col("to.url").alias("to_url"))
+    leave = F.struct(F.col("from.url").alias("from_url"), F.lit(None).cast("string").alias("to_url"))
+    enter = F.struct(F.lit(None).cast("string").alias("from_url"), F.col("to.url").alias("to_url"))
+    apart = F.coalesce(F.col("to.us") - F.col("from.us") > gap_minutes * 60_000_000, F.lit(False))
+    return steps.select("user_id", F.inline(F.when(apart, F.array(leave, enter)).otherwise(F.array(move))))

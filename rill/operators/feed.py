@@ -71,3 +71,21 @@ def publish(inbox: DataFrame, edges: DataFrame, new_posts: DataFrame, per_author
     merged = inbox.unionByName(fanned).distinct()
     return top_n_per_group(merged, ["follower_id", "author_id"], [F.col("posted_ms").desc(), F.col("post_key").desc()],
                            per_author, "_r").drop("_r")
+
+
+def update_inbox(inbox: DataFrame, requests: DataFrame, posts: DataFrame, since_ms: int, per_author: int = 2) -> DataFrame:
+    """The inbox after the follow requests and posts from ``since_ms`` on.
+
+    ``requests`` and ``posts`` hold everything up to now, ``inbox`` the state before
+    ``since_ms``. Entries of pairs with a new request are dropped; if the pair still
+    stands, the author's newest posts are filled in again. All other followers
+    receive the new posts. So a batch costs work by its changes and their authors.
+    """
+    pair = ["follower_id", "author_id"]
+    touched = requests.where(F.col("event_ms") >= since_ms).select("follower_id", F.col("followee_id").alias("author_id")).distinct()
+    edges = follow_state(requests)
+    current = edges.select("follower_id", F.col("followee_id").alias("author_id"))
+    entries = posts.select("author_id", "posted_ms", "post_key")
+    backfill = current.join(touched, pair, "left_semi").join(newest_posts(entries, per_author), "author_id")
+    kept = inbox.join(touched, pair, "left_anti").unionByName(backfill.select(*inbox.columns))
+    return publish(kept, edges, newest_posts(entries.where(F.col("posted_ms") >= since_ms), per_author), per_author)

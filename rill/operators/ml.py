@@ -99,3 +99,17 @@ def factor_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
     pred = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     joined = ratings.join(uf, user).join(itf, item)
     return joined.agg(F.sqrt(F.avg(F.pow(F.col(rating) - pred, 2))).alias("rmse"))
+
+
+def factor_errors(ratings: DataFrame, model, user: str, item: str, rating: str) -> DataFrame:
+    """How well an ALS model reproduces the ratings of each user and each item:
+    ``(side, id, factors, pairs, rmse)``. One pass over the ratings serves both sides."""
+    users = model.userFactors.select(F.col("id").cast("long").alias(user), F.col("features").cast("array<double>").alias("_uf"))
+    items = model.itemFactors.select(F.col("id").cast("long").alias(item), F.col("features").cast("array<double>").alias("_if"))
+    product = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    sides = F.inline(F.array(
+        F.struct(F.lit("user").alias("side"), F.col(user).alias("id"), F.col("_uf").alias("factors")),
+        F.struct(F.lit("item").alias("side"), F.col(item).alias("id"), F.col("_if").alias("factors"))))
+    errors = ratings.join(users, user).join(items, item).withColumn("_squared", F.pow(F.col(rating) - product, 2))
+    return errors.select("_squared", sides).groupBy("side", "id").agg(
+        F.any_value("factors").alias("factors"), F.count("*").alias("pairs"), F.sqrt(F.avg("_squared")).alias("rmse"))

@@ -316,3 +316,16 @@ CELLS_COPY_SQL = _BASE_SQL + """
 SELECT 'fruit_copy' AS table_name, row_key, family, qualifier, ts, value FROM kept
 WHERE table_name = 'fruit' AND family = 'info' AND qualifier IN ('name', 'color')
 """
+
+
+def cells_column_family_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the log when each column family declares how many versions it keeps:
+    1000 for ``info``, one for every other family."""
+    kept = cells.newest_by_family(cells.surviving_versions(_mutations(spark, root)), {"info": 1000}, default=1)
+    return kept.select(*cells.COORDS, F.col("version").cast("int"), "ts", "value")
+
+
+CELLS_COLUMN_FAMILY_CAP_SQL = _BASE_SQL + """
+SELECT table_name, row_key, family, qualifier, version::INT AS version, ts, value FROM ranked
+WHERE version <= CASE WHEN family = 'info' THEN 1000 ELSE 1 END
+"""

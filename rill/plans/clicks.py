@@ -198,3 +198,24 @@ def member_views(spark: SparkSession, root: str) -> DataFrame:
 MEMBER_VIEWS_SQL = _VIEWS_SQL + """
 SELECT v.view_id, v.user_id, m.name, v.url, v.view_ts FROM v JOIN members m ON v.user_id = m.user_id
 """
+
+
+def click_page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors move from one page to the next within a session, and how
+    many of them do; null stands for outside the session."""
+    moves = cs.page_transitions(valid_views(spark, root, True))
+    return moves.groupBy("from_url", "to_url").agg(F.count("*").alias("moves"), F.countDistinct("user_id").alias("users"))
+
+
+CLICK_PAGE_TRANSITIONS_SQL = _VIEWS_SQL + """
+, o AS (
+  SELECT user_id, url, view_ts, lag(url) OVER w AS before, lag(view_ts) OVER w AS before_ts,
+         lead(url) OVER w AS after, lead(view_ts) OVER w AS after_ts
+  FROM vt WINDOW w AS (PARTITION BY user_id ORDER BY view_ts, view_id)
+), m AS (
+  SELECT user_id, CASE WHEN epoch_us(view_ts) - epoch_us(before_ts) <= 1800000000 THEN before END AS from_url, url AS to_url FROM o
+  UNION ALL
+  SELECT user_id, url, NULL FROM o WHERE after_ts IS NULL OR epoch_us(after_ts) - epoch_us(view_ts) > 1800000000
+)
+SELECT from_url, to_url, count(*)::BIGINT AS moves, count(DISTINCT user_id)::BIGINT AS users FROM m GROUP BY 1, 2
+"""

@@ -112,3 +112,30 @@ EVENT_OUTCOME_COUNTS_SQL = """
 SELECT count(*) FILTER (WHERE body <> '')::BIGINT AS successes, count(*) FILTER (WHERE body = '')::BIGINT AS failures
 FROM ingest_events
 """
+
+
+ARCHIVED = "event_id long, received_ts timestamp, headers map<string,string>, body string, day date"
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def ingest_json_archive(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Archive every ingest event once as a JSON line in a folder per UTC day, reload
+    the archive, and fail if it does not hold as many events as were written."""
+    out_path = out_path or scratch_path(spark, "ingest_archive")
+    events = read_table(spark, root, "ingest_events").select("event_id", "received_ts", "headers", "body")
+    (events.dropDuplicates(["event_id"]).withColumn("day", F.to_date("received_ts"))
+     .write.partitionBy("day").option("timestampFormat", JSON_TIME).option("ignoreNullFields", False).json(out_path))
+    archive = spark.read.schema(ARCHIVED).option("timestampFormat", JSON_TIME).option("mode", "FAILFAST").json(out_path)
+    written, reloaded = events.select("event_id").distinct().count(), archive.count()
+    if written != reloaded:
+        raise RuntimeError(f"{written} events were written to {out_path}, but {reloaded} reloaded")
+    header = {name: F.try_element_at("headers", F.lit(name)).alias(name) for name in ("host", "source", "type")}
+    return archive.select("event_id", "received_ts", "day", *header.values(),
+                          F.coalesce(F.when(F.col("headers").isNotNull(), F.size("headers")), F.lit(0)).alias("header_count"), "body")
+
+
+INGEST_JSON_ARCHIVE_SQL = """
+SELECT DISTINCT event_id, received_ts, received_ts::DATE AS day, headers['host'] AS host, headers['source'] AS source,
+       headers['type'] AS type, coalesce(cardinality(headers), 0)::INT AS header_count, body
+FROM ingest_events
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import feed
 from rill.operators.ranking import with_global_position
+from rill.session import scratch_path
 from rill.tables import read_table
 
 
@@ -77,3 +78,38 @@ FEED_AUTHOR_POSTS_SQL = """
 SELECT (row_number() OVER (ORDER BY posted_ms DESC, post_key DESC))::INT AS position, post_key, posted_ms, content
 FROM posts WHERE author_id = 1001
 """
+
+
+INBOX = "follower_id long, author_id long, post_key string, posted_ms long"
+
+
+def feed_publish_inbox(spark: SparkSession, root: str, batches: int = 2, table_path: str | None = None) -> DataFrame:
+    """Keep a stored inbox, the newest two posts per follower and author, up to
+    date while users post, follow and unfollow.
+
+    The changes are applied in ``batches`` spans of equal time. Each writes the
+    next version of the table, so readers always find a whole inbox.
+    """
+    table_path = table_path or scratch_path(spark, "inbox")
+    posts = read_table(spark, root, "posts").select("author_id", "post_key", "posted_ms")
+    requests = read_table(spark, root, "follow_events")
+    times = posts.select(F.col("posted_ms").alias("ms")).union(requests.select("event_ms"))
+    first, last = times.agg(F.min("ms"), F.max("ms")).first()
+    inbox = spark.createDataFrame([], INBOX)
+    if first is None:
+        return inbox
+    cuts = [first + (last + 1 - first) * i // batches for i in range(batches + 1)]
+    for version, (start, end) in enumerate(zip(cuts, cuts[1:]), 1):
+        feed.update_inbox(inbox, requests.where(F.col("event_ms") < end), posts.where(F.col("posted_ms") < end),
+                          start).write.parquet(f"{table_path}/version={version}")
+        inbox = spark.read.schema(INBOX).parquet(f"{table_path}/version={version}")
+    return inbox
+
+
+FEED_PUBLISH_INBOX_SQL = EDGES_CTE + """
+, kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY posted_ms DESC, post_key DESC) AS r
+                 FROM posts) WHERE r <= 2
+)
+SELECT e.follower_id, k.author_id, k.post_key, k.posted_ms FROM edges e JOIN kept k ON k.author_id = e.followee_id
+"""

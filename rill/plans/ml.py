@@ -60,3 +60,10 @@ def ml_als(spark: SparkSession, root: str, rank: int = 10, iterations: int = 5,
     scored = model.transform(pairs.withColumns({"_u": F.col("user_id").cast("int"),
                                                 "_i": F.col("item_id").cast("int")}))
     return scored.select("user_id", "item_id", "rating", F.col("prediction").cast("double"))
+
+
+def ml_factor_rmse(spark: SparkSession, root: str, rank: int = 10, iterations: int = 5, reg: float = 0.01) -> DataFrame:
+    """Factors of every user and item, and how well they reproduce the ratings."""
+    pairs = rated_pairs(spark, root)
+    model = ml.fit_als(pairs, "user_id", "item_id", "rating", rank, iterations, reg)
+    return ml.factor_errors(pairs, model, "user_id", "item_id", "rating")

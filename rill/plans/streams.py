@@ -22,7 +22,7 @@ from rill.plans.clicks import SESSIONS_SQL
 from rill.plans.sqlwin import bucket, window_starts
 from rill.plans.text import WORD_COUNT_SQL
 from rill.streaming import state
-from rill.streaming.sinks import StreamRun, read_all, read_batches, read_last, run_batches
+from rill.streaming.sinks import StreamRun, query_each, read_all, read_batches, read_last, run_batches
 from rill.tables import read_table, read_table_stream
 
 # Seed counts of the seeded running totals.
@@ -383,3 +383,21 @@ v AS (
 )
 SELECT {bucket('ts', 3600)} AS window_start, url, count(*)::BIGINT AS views FROM v GROUP BY 1, 2
 """
+
+
+DEPARTMENT_REPORT = r"""
+SELECT batch_no, field[4] AS department, count(*) AS lines, count(DISTINCT field[0]) AS students,
+       avg(CASE WHEN trim(field[3]) RLIKE r'^[0-9]{1,3}\z' THEN try_cast(trim(field[3]) AS INT) END) AS mean_age
+FROM (SELECT batch_no, split(line, ',', -1) AS field FROM roster_batch)
+WHERE size(field) = 5 AND get(field, 0) RLIKE r'^[0-9]+\z'
+GROUP BY batch_no, field[4]
+"""
+
+
+def department_reports(lines: DataFrame, checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Lines, students and mean age per department for every batch of a stream of
+    roster lines, by one SQL report that runs on each batch as it arrives."""
+    spark = lines.sparkSession
+    run = StreamRun(spark, "department_reports", checkpoint, output)
+    run_batches(lines.select("batch_no", "line"), run, per_batch=query_each("roster_batch", DEPARTMENT_REPORT))
+    return read_all(spark, run, "batch_no int, department string, lines bigint, students bigint, mean_age double")

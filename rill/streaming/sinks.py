@@ -102,3 +102,13 @@ def read_updates(spark: SparkSession, run: StreamRun, schema, keys) -> DataFrame
     b = _batches(spark, run, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return b.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+
+
+def query_each(view: str, text: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``per_batch`` step that runs the SQL ``text`` on each micro-batch alone,
+    which it sees as ``view``."""
+    def query(batch: DataFrame) -> DataFrame:
+        batch.createOrReplaceTempView(view)
+        return batch.sparkSession.sql(text)
+
+    return query
