@@ -210,6 +210,15 @@ def test_page_text(spark):
     assert found == {1: ("A & B onetwo three", 18), 2: ("first text", 10), 3: ("second text", 11), 4: ("", 0), 5: ("", 0)}
 
 
+def test_names_of_whole_pages_and_sections_keep_their_text():
+    # Made-up page: its class names only contain words that mark menus and adverts.
+    page = ('<html class="has-banner"><body class="single no-sidebar"><div class="cookie-banner">Agree</div><article class="post has-comments">'
+            '<p>one</p><section id="related-work">two</section><section id="search-methods">three</section>'
+            '<div class="wide comments">four</div></article></body></html>')
+    assert web_text.main_text(web_text.page_lines(page), []) == "one two three"
+    assert web_text.page_lines('<body class="sidebar"><main class="search">text</main></body>') == [("text", True)]
+
+
 def test_audit_finds_damaged_records(spark):
     schema = "file string, offset long, record string"
     good = [(f"f{i % 3}", i * 50_000, f"record {i}") for i in range(60)] + [(None, 0, None)]
