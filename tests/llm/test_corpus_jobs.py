@@ -219,6 +219,32 @@ def test_names_of_whole_pages_and_sections_keep_their_text():
     assert web_text.page_lines('<body class="sidebar"><main class="search">text</main></body>') == [("text", True)]
 
 
+def test_near_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: three versions of one text, then another page with the same template.
+    story = "".join(f"<p>{' '.join(WORDS[i:i + 12])}</p>" for i in range(5))
+    bodies = [f"{story}<p>May {i}</p>" for i in range(3)] + ["<p>something else</p>"]
+    rows = [(i, f"http://d.x/{i}", f"<div>Top</div>{body}<div>Bottom</div>") for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = [" ".join(re.findall("<p>(.*?)</p>", body)) for body in bodies]
+    lines = [web_text.page_lines(html) for _, _, html in rows]
+    assert web_text.main_text(lines[1], [lines[0], lines[3]]) == want[1]
+    found = {r["page_id"]: r["text"] for r in web_text.extract(pages).collect()}
+    assert found == dict(enumerate(want))
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(6)
+    for _ in range(50):
+        one, other = (rng.choices("abcd", k=rng.randrange(12)) for _ in range(2))
+        best = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i, x in enumerate(one):
+            for j, y in enumerate(other):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found = sorted(web_text.shared_lines(one, other))
+        rest = iter(other)
+        assert len(found) == best[-1][-1] and all(one[i] in rest for i in found)
+
+
 def test_audit_finds_damaged_records(spark):
     schema = "file string, offset long, record string"
     good = [(f"f{i % 3}", i * 50_000, f"record {i}") for i in range(60)] + [(None, 0, None)]
