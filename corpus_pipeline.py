@@ -13,10 +13,14 @@ from rill.llm import exact_dedup, language, near_dedup, packing, toxicity
 from rill.llm.common import read_documents, stored
 
 
-def selected(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``. Rows with the same id stay or go together."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of each group of rows, the one with the smallest id; rows without an id come last.
+
+    ``groups`` names rows by ``row_key``, as ids can be missing or repeated.
+    """
+    members = groups.select(F.col("doc_id").alias("row_key"), F.col(group).alias("group")).join(docs.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return docs.join(first.select("first.row_key"), "row_key", "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -25,18 +29,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language is recognised, learned from their own labels."""
-    return language.in_known_language(docs, F.lit(True))
+    """Documents whose language is recognised, learned from their own labels; each row gets a key of its own."""
+    return language.in_known_language(docs, F.lit(True)).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest id."""
-    return selected(docs, exact_dedup.exact_groups(docs).where("kept"))
+    return first_of_each(docs, exact_dedup.exact_groups(docs, id_col="row_key"), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return selected(docs, near_dedup.near_groups(docs, width=5, percent=80).where("kept"))
+    rows = docs.select(F.col("row_key").alias("doc_id"), "text")
+    return first_of_each(docs, near_dedup.near_groups(rows, width=5, percent=80), "component_id").drop("row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

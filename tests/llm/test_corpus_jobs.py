@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rill.llm import (common, exact_dedup, fingerprints, fixity, language, language_model, near_dedup, packing, queries,
                       subwords, toxicity, web_text)
 from tests.oracle import compare, duck
@@ -245,6 +246,20 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(found) == best[-1][-1] and all(one[i] in rest for i in found)
 
 
+def test_preparing_a_corpus_keeps_one_row_of_each_text(spark, tmp_dir):
+    rng = random.Random(7)
+    one, two, three, four = (" ".join(rng.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(None, one), (None, two), (5, three), (5, three), (5, four), (7, two), (None, two + " tail"), (3, three + " tail")]
+    spark.createDataFrame([(i, t, "xx") for i, t in rows], "doc_id long, text string, lang string").write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    docs = common.read_documents(spark, tmp_dir)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = common.stored(stage(spark, docs, tmp_dir), "test-stage")
+    assert sorted(map(tuple, docs.select("text", "doc_id").collect())) == sorted(
+        [(one, None), (two, 7), (three + " tail", 3), (four, 5)])
+    assert corpus_pipeline.run(spark, tmp_dir).count() == 4
+
+
 def test_audit_finds_damaged_records(spark):
     schema = "file string, offset long, record string"
     good = [(f"f{i % 3}", i * 50_000, f"record {i}") for i in range(60)] + [(None, 0, None)]
