@@ -175,6 +175,15 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.identify(empty, F.lit(True)).isEmpty()
 
 
+def test_texts_in_unlearned_scripts_are_in_no_known_language(spark):
+    rng = random.Random(8)
+    letters = {"aa": "abcdefgh", "bb": "efghijkl", None: "αβγδεζηθ"}
+    rows = [(i, " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(60)), lang) for i, lang in enumerate(list(letters) * 40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.in_known_language(table, F.lit(True)).collect()
+    assert sorted(r["doc_id"] for r in kept) == [i for i, _, lang in rows if lang]
+
+
 def test_toxic_texts_are_rejected(spark, docs, empty):
     # Made up for the test: "zork" and its forms stand for insults.
     rng = random.Random(3)
