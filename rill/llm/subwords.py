@@ -1,13 +1,13 @@
 """Subword segmentation with seeded merge dropout: merges are taken from an agenda
-by priority, and each is skipped if a keyed hash says so. The same text can be cut
-in many ways, and every cut decodes to the text."""
+by priority, and each is skipped if a draw for its place in the text says so. The
+same word can be cut in many ways, and every cut decodes to the text."""
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -15,20 +15,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from rill.llm.common import slices
+from rill.llm.common import mix, slices
 
 GAP = "▁"  # stands for a space in the vocabulary
 CHUNK = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
-VARIANTS = 4
-CACHED_CHUNKS = 1_000_000
+CACHED_CUTS = 1_000_000
 
 
 class Segmenter:
     """Encode and decode with the merges of a SentencePiece model.
 
     ``dropout`` is the share of merges to skip (0: the model's own segmentation).
-    Which ones depends on the seed, the chunk (a word with its spaces) and the
-    variant, a number that callers draw for each place in a text.
+    Every chunk (a word with its spaces) of every text has draws of its own. Cuts are
+    remembered by the merges that they skip, so equal draws cost one cut.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0) -> None:
@@ -47,25 +46,31 @@ class Segmenter:
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
                 self.ids[name] = i
                 self.priority[name] = int(-pieces.get_score(i))
-        self.limit = int(dropout * 2**32)
-        self.seed = seed
-        self.known: dict[tuple[str, int], list[int]] = {}
-
-    def cut(self, chunk: str, variant: int) -> list[int]:
-        """Merge neighbouring pieces, best first, until none is left to merge."""
-        key = zlib.crc32(f"{self.seed} {variant} {chunk}".encode("utf-8", "replace"))
-        priority, limit = self.priority, self.limit
+        self.dropout = dropout
+        self.per_log = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self.seed = int(mix(np.array([seed % 2**64], np.uint64))[0])
+        self.known: dict[tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
+
+    def cut(self, chunk: str, skipped: tuple[int, ...]) -> tuple[list[int], int]:
+        """Merge neighbouring pieces, best first, until none is left to merge.
+
+        Leaves out the merges whose turns are in ``skipped``. Also returns how many had their turn.
+        """
+        if found := self.known.get((chunk, skipped)):
+            return found
+        priority, turn = self.priority, -1
         part: list[str | None] = list(chunk)
         size = len(part)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(priority[a + b], i, a + b) for i, (a, b) in enumerate(zip(chunk, chunk[1:])) if a + b in priority]
         heapq.heapify(agenda)
         while agenda:
-            rank, i, merged = heapq.heappop(agenda)
+            _, i, merged = heapq.heappop(agenda)
             j = after[i] if part[i] is not None else size
             if j >= size or part[i] + part[j] != merged:
                 continue
-            if limit and ((key ^ rank * 0x85EBCA6B) + i * 0xC2B2AE35) * 0x9E3779B1 >> 7 & 0xFFFFFFFF < limit:
+            turn += 1
+            if turn in skipped:
                 continue
             part[i], part[j] = merged, None
             after[i] = k = after[j]
@@ -80,25 +85,43 @@ class Segmenter:
         for piece in part:
             if piece is not None:
                 ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        return ids
+        self.known[chunk, skipped] = ids, turn + 1
+        return ids, turn + 1
+
+    def cut_at_random(self, chunk: str, draw: int) -> list[int]:
+        """Cut with each merge skipped by chance. Draws tell how many merges pass until the next is skipped."""
+        skipped: tuple[int, ...] = ()
+        at = -1
+        while True:
+            ids, turns = self.cut(chunk, skipped)
+            at += 1 + int(math.log(((draw >> 11) + 1) * 2.0**-53) * self.per_log)
+            if at >= turns:
+                return ids
+            skipped += (at,)
+            draw = (draw * 6364136223846793005 + 1442695040888963407) % 2**64
 
     def encode(self, text: str, place: int = 0) -> list[int]:
-        """Ids of a text. ``place`` (say, a document's id) varies the choice of variants."""
+        """Ids of a text. ``place`` (say, a document's id) varies the draws."""
         ids: list[int] = []
         if not text:
             return ids
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) > CACHED_CUTS:
             self.known.clear()
+        start = mix(np.array([place % 2**64 ^ self.seed], np.uint64))
         for n, plain in enumerate(f" {text}".split(GAP)):  # the sign itself is written as bytes
             if n:
                 ids += [self.bytes[b] for b in GAP.encode()]
             chunks = CHUNK.findall(plain.replace(" ", GAP))
-            draws = (np.arange(len(chunks), dtype=np.uint64) + np.uint64(place % 2**32)) * np.uint64(0x9E3779B97F4A7C15)
-            for pair in zip(chunks, ((draws >> np.uint64(40)) % np.uint64(VARIANTS)).tolist()):
-                found = self.known.get(pair)
-                if found is None:
-                    found = self.known[pair] = self.cut(*pair)
-                ids += found
+            if not self.dropout:
+                for chunk in chunks:
+                    ids += self.cut(chunk, ())[0]
+                continue
+            draws = mix(start + np.arange(len(chunks), dtype=np.uint64))
+            start = start + np.uint64(len(chunks))
+            passed = np.log(((draws >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) * self.per_log
+            for chunk, first, draw in zip(chunks, passed.tolist(), draws.tolist()):
+                whole = self.known.get((chunk, ()))
+                ids += whole[0] if whole and first >= whole[1] else self.cut_at_random(chunk, draw)
         return ids
 
     def decode(self, ids: list[int]) -> str:

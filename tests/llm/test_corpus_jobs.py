@@ -147,6 +147,21 @@ def test_subwords_decode_to_the_text(docs, texts, empty):
     assert subwords.segment(empty, path).isEmpty()
 
 
+def test_each_occurrence_of_a_word_is_cut_anew():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        segmenter = subwords.Segmenter(file.read(), 0.1)
+
+    def cuts(word):
+        ids = segmenter.encode(" ".join([word] * 4000))
+        starts = [i for i, x in enumerate(ids) if segmenter.decoded[x].startswith(b" ")] + [len(ids)]
+        return [tuple(ids[a:b]) for a, b in zip(starts, starts[1:])]
+
+    # The word "a" is one merge, of the space and the letter.
+    assert cuts("a").count((segmenter.ids[f"{subwords.GAP}a"],)) / 4000 == pytest.approx(0.9, abs=0.02)
+    assert len(set(cuts("segmentation"))) > 10
+    assert segmenter.encode("of " * 99, 1) != segmenter.encode("of " * 99, 2)
+
+
 def test_fingerprints_recover_the_share_of_paragraphs(docs, texts, empty):
     found = by_id(fingerprints.compare_versions(docs))
     for i, text in enumerate(texts):
