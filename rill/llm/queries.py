@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm import exact_dedup, fingerprints, language, language_model, near_dedup, packing, subwords, web_text
+from rill.llm import (divergence, exact_dedup, fingerprints, language, language_model, near_dedup, packing, phrases,
+                      secret_scan, subwords, web_text)
 from rill.llm import toxicity as toxic_text
 from rill.llm.common import read_documents
 
@@ -64,3 +65,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents, tokenised, into training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.token_pieces(read_documents(spark, root), tokenizer))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of two to four words in each language."""
+    return phrases.collocations(read_documents(spark, root))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document has secrets. A source's texts in one language are taken as one repository of that owner."""
+    docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+    repository = F.concat_ws("/", "source", "lang")
+    return secret_scan.secret_report(secret_scan.find_secrets(docs.withColumn("repository", repository), "repository", "source"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return divergence.source_divergence(read_documents(spark, root))
