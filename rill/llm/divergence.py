@@ -11,7 +11,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rill.llm.common import shuffle_partitions, stored
 
-TERMS_HELD = 400_000      # per task, before they are handed on
+TERMS_HELD = 1_000_000  # per task, before they are handed on
 ENTRIES_PER_BLOCK = 1_000_000  # of the index, in one task
 SCALE = 1_000_000_000
 
@@ -60,40 +59,42 @@ FROM parts QUALIFY part = 'pair' OR rank <= 200
 """
 
 
-def term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term of a task's texts, by language and source."""
     found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
     held = 0
 
-    def frames() -> Iterator[pd.DataFrame]:
+    def tables() -> Iterator[pa.RecordBatch]:
         for (lang, source), (n, docs) in found.items():
-            yield pd.DataFrame({"lang": lang, "source": source, "term": list(n), "n": list(n.values()),
-                                "docs": [docs[t] for t in n]})
+            # Both counters met their terms in the same order.
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(n), pa.string()), "source": pa.array([source] * len(n), pa.string()),
+                "term": pa.array(n, pa.binary()), "n": pa.array(n.values(), pa.int64()), "docs": pa.array(docs.values(), pa.int64())})
         found.clear()
 
-    for frame in batches:
-        for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
+    for batch in batches:
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             words = text.encode().translate(_LETTERS).split()
             n, docs = found.setdefault((lang, source), (Counter(), Counter()))
             held -= len(n)
             n.update(words)
-            docs.update(set(words))
+            docs.update(list(dict.fromkeys(words)))
             held += len(n)
             if held > TERMS_HELD:
-                yield from frames()
+                yield from tables()
                 held = 0
-    yield from frames()
+    yield from tables()
 
 
 def term_index(docs: DataFrame, documents: int = 3) -> DataFrame:
     """(lang, term, sources, counts) for terms in at least ``documents`` documents of
     the language: the sources that use the term, and how often. ``docs`` has no nulls."""
-    counted = docs.mapInPandas(term_counts, "lang string, source string, term binary, n long, docs long")
-    counted = counted.withColumn("term", F.col("term").cast("string"))
+    counted = docs.mapInArrow(term_counts, "lang string, source string, term binary, n long, docs long")
     by_source = counted.repartition(shuffle_partitions(docs.sparkSession), "lang", "term").groupBy("lang", "term", "source").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    index = by_source.groupBy("lang", "term").agg(
-        F.collect_list(F.struct("source", "n")).alias("uses"), F.sum("docs").alias("docs")).where(F.col("docs") >= documents)
+    # Most terms are rare. They go before any list is made.
+    kept = by_source.withColumn("docs", F.sum("docs").over(Window.partitionBy("lang", "term"))).where(F.col("docs") >= documents)
+    index = kept.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("uses")).withColumn("term", F.col("term").cast("string"))
     return index.select("lang", "term", F.col("uses.source").alias("sources"), F.col("uses.n").alias("counts"))
 
 
