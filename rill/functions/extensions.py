@@ -123,3 +123,40 @@ def word_pairs(text_col, pair_sep: str = "-", word_sep: str = ","):
     return F.inline(F.transform(parts, lambda p: F.struct(
         F.get(F.split(p, _re.escape(word_sep), -1), 0).alias("word1"),
         F.get(F.split(p, _re.escape(word_sep), -1), 1).alias("word2"))))
+
+
+TURNS = "channel string, day date, turn int, sender string, start_us long, end_us long, lines long, text string"
+
+
+@F.udtf(returnType=TURNS)
+class SpeakerTurns:
+    """Table function over chat lines (channel, day, sender, sent_us, line) that come
+    ordered within their channel and day: one row for each unbroken series of lines
+    of one sender. Only the lines of the current turn are held."""
+
+    def __init__(self):
+        self.turn, self.lines = 0, []
+
+    def eval(self, row):
+        if self.lines and row["sender"] != self.sender:
+            yield self._finished()
+            self.lines = []
+        if not self.lines:
+            self.turn += 1
+            self.sender, self.start = row["sender"], row["sent_us"]
+            self.place = row["channel"], row["day"]
+        self.end = row["sent_us"]
+        self.lines.append(row["line"])
+
+    def terminate(self):
+        if self.lines:
+            yield self._finished()
+
+    def _finished(self):
+        return (*self.place, self.turn, self.sender, self.start, self.end, len(self.lines), "\n".join(self.lines))
+
+
+def register_speaker_turns(spark: SparkSession, name: str = "speaker_turns") -> str:
+    """SQL: ``SELECT * FROM speaker_turns(TABLE(chat) PARTITION BY (channel, day) ORDER BY (sent_us, line_id))``."""
+    spark.udtf.register(name, SpeakerTurns)
+    return name

@@ -3,7 +3,7 @@ windowed metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,32 @@ def page_transitions(views: DataFrame, gap_minutes: int = 30, bucket_hours: int
     enter = F.struct(F.lit(None).cast("string").alias("from_url"), F.col("to.url").alias("to_url"))
     apart = F.coalesce(F.col("to.us") - F.col("from.us") > gap_minutes * 60_000_000, F.lit(False))
     return steps.select("user_id", F.inline(F.when(apart, F.array(leave, enter)).otherwise(F.array(move))))
+
+
+def day_runs(day: str) -> Column:
+    """Aggregate over dates: how many there are, and their longest run without a day
+    between (the earliest of equal ones).
+
+    Use it like any aggregate: ``df.groupBy("user_id").agg(day_runs("day"))``. Its
+    buffer is the set of dates, which tasks fill on their own and Spark merges. The result
+    is (active_days, runs, longest_run, run_start, run_end), null without dates.
+    """
+    days = F.array_sort(F.collect_set(day))
+    nothing = F.lit(None).cast("date")
+
+    def length(start: Column, end: Column) -> Column:
+        return F.coalesce(F.datediff(end, start) + 1, F.lit(0))
+
+    def extend(seen: Column, today: Column) -> Column:
+        goes_on = F.coalesce(F.date_add(seen["last"], 1) == today, F.lit(False))
+        first = F.when(goes_on, seen["first"]).otherwise(today)
+        longer = length(first, today) > length(seen["run_start"], seen["run_end"])
+        return F.struct(F.when(goes_on, seen["runs"]).otherwise(seen["runs"] + 1).alias("runs"), first.alias("first"), today.alias("last"),
+                        F.when(longer, first).otherwise(seen["run_start"]).alias("run_start"),
+                        F.when(longer, today).otherwise(seen["run_end"]).alias("run_end"))
+
+    none_yet = F.struct(F.lit(0).cast("long").alias("runs"), *(nothing.alias(c) for c in ("first", "last", "run_start", "run_end")))
+    return F.when(F.size(days) > 0, F.aggregate(days, none_yet, extend, lambda seen: F.struct(
+        F.size(days).cast("long").alias("active_days"), seen["runs"].alias("runs"),
+        length(seen["run_start"], seen["run_end"]).cast("long").alias("longest_run"),
+        seen["run_start"].alias("run_start"), seen["run_end"].alias("run_end"))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rill.functions.parsing import access_log_matches, access_log_time, byte_count, with_access_log_fields
@@ -81,3 +81,21 @@ def status_by_hour(parsed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
                  F.countDistinct("ip").alias("distinct_ips")))
+
+
+def busiest_spans(requests: DataFrame, key: str, ts: str, seconds: int = 60, bucket: int = 3600) -> DataFrame:
+    """Per ``key``: all its requests, and the ``seconds`` with most of them, wherever they
+    begin (the earliest of equal ones): (key, requests, peak, peak_start).
+
+    Requests are counted by second first. Each hour of a key is searched on its own,
+    with the first seconds of the next hour as guests, so a very busy key is
+    shared out by hours.
+    """
+    per_second = requests.groupBy(key, F.unix_seconds(ts).alias("second")).agg(F.count("*").alias("n"))
+    hour = F.floor(F.col("second") / bucket)
+    visits = F.array(hour, F.floor((F.col("second") - seconds + 1) / bucket))
+    seen = per_second.withColumn("own", hour).withColumn("hour", F.explode(F.array_distinct(visits)))
+    ahead = Window.partitionBy(key, "hour").orderBy("second").rangeBetween(0, seconds - 1)
+    spans = seen.withColumn("span", F.sum("n").over(ahead)).where("hour = own")
+    best = spans.groupBy(key).agg(F.sum("n").alias("requests"), F.min(F.struct((-F.col("span")).alias("fewest"), "second")).alias("best"))
+    return best.select(key, "requests", (-F.col("best.fewest")).alias("peak"), F.timestamp_seconds("best.second").alias("peak_start"))

@@ -3,7 +3,7 @@ counts, error rates, audiences, sessions and per-zip / per-user rankings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.operators import clickstream as cs
@@ -219,3 +219,41 @@ CLICK_PAGE_TRANSITIONS_SQL = _VIEWS_SQL + """
 )
 SELECT from_url, to_url, count(*)::BIGINT AS moves, count(DISTINCT user_id)::BIGINT AS users FROM m GROUP BY 1, 2
 """
+
+
+def active_days(spark: SparkSession, root: str) -> DataFrame:
+    """(user_id, day) for every valid view with a time, redeliveries included: they add no days."""
+    views = cs.parse_views(read_table(spark, root, "page_views")).where("valid AND view_ts IS NOT NULL")
+    return views.select("user_id", F.to_date("view_ts").alias("day"))
+
+
+def user_active_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's longest run of consecutive active days."""
+    return active_days(spark, root).groupBy("user_id").agg(cs.day_runs("day").alias("days")).select("user_id", "days.*")
+
+
+USER_ACTIVE_STREAKS_SQL = _VIEWS_SQL + """
+, a AS (SELECT DISTINCT user_id, view_ts::DATE AS day FROM vt),
+i AS (SELECT *, day - (row_number() OVER (PARTITION BY user_id ORDER BY day))::INT AS island FROM a),
+r AS (SELECT user_id, count(*) AS days, min(day) AS run_start, max(day) AS run_end FROM i GROUP BY user_id, island)
+SELECT user_id, sum(days)::BIGINT AS active_days, count(*) AS runs, max(days) AS longest_run,
+       arg_min(run_start, (-days, run_start)) AS run_start, arg_min(run_end, (-days, run_start)) AS run_end
+FROM r GROUP BY user_id
+"""
+
+
+def click_retention(spark: SparkSession, root: str) -> DataFrame:
+    """For the new visitors of each day, how many come back on each later day."""
+    days = active_days(spark, root).groupBy("user_id").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    later = days.select("first_day", F.explode("days").alias("day")).groupBy(
+        "first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("users"))
+    everyone = F.first("users").over(Window.partitionBy("first_day").orderBy("days_later"))
+    return later.select("first_day", "days_later", "users", (F.col("users") / everyone).alias("share"))
+
+
+CLICK_RETENTION_SQL = _VIEWS_SQL + """
+, a AS (SELECT DISTINCT user_id, view_ts::DATE AS day FROM vt),
+f AS (SELECT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day FROM a)
+, n AS (SELECT first_day, (day - first_day)::INT AS days_later, count(*) AS users FROM f GROUP BY ALL)
+SELECT *, users / first(users) OVER (PARTITION BY first_day ORDER BY days_later) AS share FROM n
+"""

@@ -139,3 +139,22 @@ SELECT DISTINCT event_id, received_ts, received_ts::DATE AS day, headers['host']
        headers['type'] AS type, coalesce(cardinality(headers), 0)::INT AS header_count, body
 FROM ingest_events
 """
+
+
+MESSAGE = "id long, agent struct<host: string, source: string>, body string, broken string"
+
+
+def read_messages(messages: DataFrame, out_path: str) -> DataFrame:
+    """Typed nested rows (event_id, agent, body) from JSON ``messages``, one text column.
+
+    One pass writes both kinds below ``out_path``: messages that parse, typed, in
+    ``intact=true``, and all others as they arrived in ``intact=false``.
+    """
+    text = messages.columns[0]
+    parsed = messages.select(F.from_json(text, MESSAGE, {"columnNameOfCorruptRecord": "broken"}).alias("m"), text)
+    intact = F.col("m.id").isNotNull() & F.col("m.broken").isNull()
+    rows = parsed.select(intact.alias("intact"), *(F.when(intact, F.col(f"m.{c}")).alias(n) for c, n in
+                                                   (("id", "event_id"), ("agent", "agent"), ("body", "body"))),
+                         F.when(~intact, F.col(text)).alias("message"))
+    rows.write.partitionBy("intact").parquet(out_path)
+    return messages.sparkSession.read.schema(rows.schema).parquet(out_path).where("intact").select("event_id", "agent", "body")

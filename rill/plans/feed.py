@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import feed
 from rill.operators.ranking import with_global_position
 from rill.session import scratch_path
+from rill.sources.delivery import FolderStore, deliver_once
+from rill.sources.files import publish_bucketed
 from rill.tables import read_table
 
 
@@ -113,3 +115,54 @@ FEED_PUBLISH_INBOX_SQL = EDGES_CTE + """
 )
 SELECT e.follower_id, k.author_id, k.post_key, k.posted_ms FROM edges e JOIN kept k ON k.author_id = e.followee_id
 """
+
+
+def feed_author_audience(spark: SparkSession, root: str, table: str = "follow_edges", out_path: str | None = None) -> DataFrame:
+    """Each author's posts, followers, mutual follows and followers who post themselves.
+
+    The current edges are stored bucketed by follower, so looking up which followers
+    post shuffles the posts only.
+    """
+    edges = current_edges(spark, root).select("follower_id", "followee_id")
+    edges = publish_bucketed(edges, table, out_path or scratch_path(spark, "follow_edges"), "follower_id")
+    posts = read_table(spark, root, "posts").groupBy("author_id").agg(
+        F.count("*").alias("posts"), F.max("posted_ms").alias("last_posted_ms"))
+    writers = posts.select(F.col("author_id").alias("follower_id"), F.lit(True).alias("writes"))
+    followers = edges.join(writers, "follower_id", "left").groupBy(F.col("followee_id").alias("author_id")).agg(
+        F.count("*").alias("followers"), F.count_if("writes").alias("posting_followers"))
+    # Both directions of a mutual follow have the same pair; a self-follow is its own.
+    pairs = edges.groupBy(F.least("follower_id", "followee_id").alias("one"), F.greatest("follower_id", "followee_id").alias("other")).count()
+    mutual = pairs.where("count = 2 OR one = other").select(F.explode(F.array_distinct(F.array("one", "other"))).alias("author_id"))
+    mutual = mutual.groupBy("author_id").agg(F.count("*").alias("mutual_followers"))
+    together = posts.unionByName(followers, allowMissingColumns=True).unionByName(mutual, allowMissingColumns=True)
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+
+    return together.groupBy("author_id").agg(total("posts"), F.max("last_posted_ms").alias("last_posted_ms"),
+                                             *map(total, ("followers", "mutual_followers", "posting_followers")))
+
+
+FEED_AUTHOR_AUDIENCE_SQL = EDGES_CTE + """
+, p AS (SELECT author_id, count(*) AS posts, max(posted_ms) AS last_posted_ms FROM posts GROUP BY ALL),
+f AS (
+  SELECT e.followee_id AS author_id, count(*) AS followers,
+         count(*) FILTER (EXISTS (SELECT 1 FROM edges b WHERE b.follower_id = e.followee_id AND b.followee_id = e.follower_id)) AS mutual_followers,
+         count(*) FILTER (e.follower_id IN (SELECT author_id FROM p)) AS posting_followers
+  FROM edges e GROUP BY ALL)
+SELECT author_id, coalesce(posts, 0) AS posts, last_posted_ms, coalesce(followers, 0) AS followers,
+       coalesce(mutual_followers, 0) AS mutual_followers, coalesce(posting_followers, 0) AS posting_followers
+FROM p FULL JOIN f USING (author_id)
+"""
+
+
+def posts_deliver_once(spark: SparkSession, root: str, store: FolderStore | None = None, parts: int = 32) -> DataFrame:
+    """Deliver all posts from the workers to an outside store, each exactly once even if
+    a part fails midway and is repeated, and read the store back."""
+    posts = read_table(spark, root, "posts").select("post_key", "author_id", "posted_ms", "content")
+    store = store or FolderStore(scratch_path(spark, "delivered_posts"))
+    sent = deliver_once(posts, store, "post_key", parts)
+    return spark.read.schema(posts.schema).parquet(store.path) if sent else posts.limit(0)
+
+
+POSTS_DELIVER_ONCE_SQL = "SELECT post_key, author_id, posted_ms, content FROM posts"

@@ -103,3 +103,18 @@ SELECT regexp_extract(line, '{_P}', 1) AS ip, count(*)::BIGINT AS requests,
        coalesce(sum(try_cast(regexp_extract(line, '{_P}', 7) AS BIGINT)), 0)::BIGINT AS bytes
 FROM access_log WHERE regexp_matches(line, '{_P}') GROUP BY 1
 """
+
+
+def log_client_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's busiest 60 seconds, as a basis for rate limits."""
+    requests = logs.parse_access_log(_lines(spark, root)).where("event_ts IS NOT NULL")
+    return logs.busiest_spans(requests, "ip", "event_ts")
+
+
+LOG_CLIENT_PEAKS_SQL = f"""
+WITH r AS ({LOG_PARSE_TYPED_SQL}),
+c AS (
+  SELECT ip, event_ts, count(*) OVER (PARTITION BY ip ORDER BY event_ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS n
+  FROM r WHERE event_ts IS NOT NULL)
+SELECT ip, count(*) AS requests, max(n) AS peak, arg_min(event_ts, (-n, event_ts)) AS peak_start FROM c GROUP BY ip
+"""

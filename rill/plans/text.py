@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.functions.extensions import register_str_len
+from rill.functions.extensions import register_speaker_turns, register_str_len
 from rill.operators.ranking import top_n_per_group, with_global_position
 from rill.operators.text import lines_containing, total_tokens, word_count as count_words
 from rill.session import scratch_path
@@ -109,3 +109,25 @@ def line_char_lengths(spark: SparkSession, root: str) -> DataFrame:
 LINE_CHAR_LENGTHS_SQL = """
 SELECT line_id, length(line)::INT AS length, length(sender)::INT AS sender_length FROM text_lines
 """
+
+
+def chat_speaker_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's chat of a UTC day as a transcript of speaker turns, split by a
+    table function in SQL."""
+    turns = register_speaker_turns(spark)
+    chat = read_table(spark, root, "text_lines").select(
+        "channel", F.to_date("sent_ts").alias("day"), "sender", F.unix_micros("sent_ts").alias("sent_us"), "line_id", "line")
+    return spark.sql(f"""
+        SELECT channel, day, turn, sender, timestamp_micros(start_us) AS start_ts, timestamp_micros(end_us) AS end_ts, lines, text
+        FROM {turns}(TABLE(SELECT * FROM {{chat}}) PARTITION BY (channel, day) ORDER BY (sent_us, line_id))""", chat=chat)
+
+
+CHAT_SPEAKER_TURNS_SQL = """
+WITH c AS (SELECT *, sent_ts::DATE AS day FROM text_lines),
+t AS (SELECT *, row_number() OVER w AS n, coalesce(sender IS DISTINCT FROM lag(sender) OVER w OR row_number() OVER w = 1, true) AS starts
+      FROM c WINDOW w AS (PARTITION BY channel, day ORDER BY sent_ts, line_id)),
+g AS (SELECT *, (sum(starts::INT) OVER (PARTITION BY channel, day ORDER BY n))::INT AS turn FROM t)
+SELECT channel, day, turn, any_value(sender) AS sender, min(sent_ts) AS start_ts, max(sent_ts) AS end_ts, count(*) AS lines,
+       string_agg(line, chr(10) ORDER BY n) AS text
+FROM g GROUP BY channel, day, turn
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rill.functions.parsing import utf8_or_null
 from rill.operators import events as ev
+from rill.session import scratch_path
 from rill.tables import read_table
 
 # Partitions read from a given start offset: (topic, partition, start).
@@ -75,3 +76,19 @@ def event_assign_partition(spark: SparkSession, root: str, partitions: int = ASS
     r = _records(spark, root)
     target = ev.assign_partition(F.col("key"), partitions, [F.col("topic"), F.col("partition"), F.col("offset")])
     return r.select("topic", "partition", "offset", utf8_or_null("key").alias("key"), target.alias("target_partition"))
+
+
+def topic_gap_audit(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Lay the records out in files by topic partition and offset, check the files, and
+    report every gap in the offsets."""
+    records = _records(spark, root)
+    out_path = out_path or scratch_path(spark, "topic_segments")
+    ev.write_by_offset(records, out_path, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return ev.offset_gaps(spark.read.schema(records.schema).parquet(out_path))
+
+
+TOPIC_GAP_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset" AS o FROM topic_records),
+n AS (SELECT topic, partition, o, lead(o) OVER (PARTITION BY topic, partition ORDER BY o) AS following FROM r)
+SELECT topic, partition, o + 1 AS first_missing, following - 1 AS last_missing, following - o - 1 AS missing FROM n WHERE following > o + 1
+"""

@@ -104,3 +104,24 @@ def create_table(spark: SparkSession, table: str, ddl_columns: str, path: str, f
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE {table} ({ddl_columns}) USING {fmt}{opts}{part} LOCATION '{path}'")
+
+
+def replace_partitions(rows: DataFrame, table: str, root: str, partition: str) -> DataFrame:
+    """Store ``rows`` in ``table``, partitioned by the column ``partition``: the partitions
+    that ``rows`` holds are replaced whole, all others stay as they are.
+
+    The new files get a folder of their own below ``root``, and then each partition
+    points there. Readers find the old partition or the new one, and nothing is deleted.
+    The table is made at the first load.
+    """
+    spark = rows.sparkSession
+    path = f"{root.rstrip('/')}/load={uuid.uuid4().hex}"
+    rows.write.partitionBy(partition).parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({partition}) LOCATION '{root}/first'")
+    for (value,) in rows.select(partition).distinct().collect():
+        place = f"PARTITION ({partition} = {value!r})"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {place}")
+        spark.sql(f"ALTER TABLE {table} {place} SET LOCATION '{path}/{partition}={value}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -9,13 +9,13 @@ save mode refuses to overwrite an existing folder.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def read_text(spark: SparkSession, path: str, line_col: str = "value") -> DataFrame:
     """One row per line of the text files under ``path``."""
     df = spark.read.text(path)
@@ -146,3 +146,25 @@ def write_bucketed(df: DataFrame, table: str, buckets: int, bucket_cols, sort_co
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(table)
+
+
+def write_accepted(rows: DataFrame, accepted: Column, path: str, counts: dict[str, Column]) -> dict[str, int]:
+    """Write the accepted rows to ``path`` and return ``counts``, aggregates over all
+    rows that Spark observes while it writes.
+
+    Take ``rows`` from a session of their own (``spark.newSession()``): models trained
+    in a session that has observed a query can no longer be sent to the workers.
+    """
+    seen = Observation()
+    rows.observe(seen, *(count.alias(name) for name, count in counts.items())).where(accepted).write.parquet(path)
+    return seen.get
+
+
+def publish_bucketed(df: DataFrame, name: str, path: str, *keys: str) -> DataFrame:
+    """Store ``df`` at ``path``, bucketed and sorted by ``keys``, as what the view ``name``
+    shows from now on. Joins and aggregates on the keys then need no shuffle of it."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    write_bucketed(df, table, int(spark.conf.get("spark.sql.shuffle.partitions")), keys, keys, path=path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return spark.table(name)
