@@ -17,6 +17,7 @@ ROWS_PER_BAND = 4
 SLOTS = 96  # the first ones serve the bands, all of them the comparison of sketches
 MISSED = 1e-5
 PAIRS_PER_MEMBER = 4
+DIFFERENCE_WORDS = 16  # of 64 bits
 NIBBLES = 16  # slots whose last four bits share a 64-bit number
 SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -104,25 +105,40 @@ def alike(a: Column, b: Column, likeness: float) -> Column:
     return equal >= SLOTS * share - 5 * math.sqrt(SLOTS * share * (1 - share))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full shingle sets are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Whether the full shingle sets of each (a, b) are similar enough, and in what they
+    differ: the number of shingles that only one of them has (``apart``), a bit map of
+    these, and how many of them share a bit with another (``hidden``)."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(batches, "text_b", 500_000):
             one, number = np.unique(frame["a"].to_numpy(), return_index=True)
             left = dict(zip(one, shingle_sets(list(frame["text_a"].iloc[number]), width)))
             right = shingle_sets(list(frame["text_b"]), width)
-            linked = []
-            for a, y in zip(frame["a"], right):
+            found = []
+            for a, b, y in zip(frame["a"], frame["b"], right):
                 x = left[a]
-                both = np.concatenate([x, y])
-                both.sort()
-                same = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * same >= percent * (len(both) - same))
-            yield frame.loc[linked, ["a", "b"]]
+                only = np.setxor1d(x, y, assume_unique=True)
+                bits = np.zeros(64 * DIFFERENCE_WORDS, np.uint8)
+                bits[mix(only) % np.uint64(len(bits))] = 1
+                same = (len(x) + len(y) - len(only)) // 2
+                found.append((a, b, 100 * same >= percent * (same + len(only)), len(only), np.packbits(bits).view(np.int64), len(only) - int(bits.sum())))
+            yield pd.DataFrame(found, columns=["a", "b", "linked", "apart", "bits", "hidden"])
 
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInPandas(
+        compare, "a long, b long, linked boolean, apart int, bits array<long>, hidden int")
+
+
+def may_link(one: Column, other: Column, percent: int) -> Column:
+    """Whether two members of a bucket can be similar enough, by what sets each apart from
+    the bucket's hub. They differ in all these shingles but those that both sets
+    of differences have, and their bit maps show how many these are at most."""
+    common = F.least(one["hidden"], other["hidden"])
+    for i in range(DIFFERENCE_WORDS):
+        common += F.bit_count(one["bits"][i].bitwiseAND(other["bits"][i]))
+    apart = one["apart"] + other["apart"] - 2 * common
+    return F.coalesce(apart * (100 + percent) <= (one["n_shingles"] + other["n_shingles"]) * (100 - percent), F.lit(True))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -164,6 +180,17 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("linked"), F.col("b").alias("root"))
 
 
+def with_differences(members: DataFrame, hubs: DataFrame, compared_pairs: DataFrame) -> DataFrame:
+    """Bucket members with what sets them apart from their bucket's hub, as far as that was compared."""
+    pairs = members.join(hubs, "bucket", "left").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
+    known = pairs.join(compared_pairs.drop("linked"), ["a", "b"], "left")
+    nothing = F.col("node") == F.col("hub")
+    difference = F.struct("n_shingles", F.when(nothing, 0).otherwise(F.col("apart")).alias("apart"),
+                          F.when(nothing, F.array_repeat(F.lit(0).cast("long"), DIFFERENCE_WORDS)).otherwise(F.col("bits")).alias("bits"),
+                          F.when(nothing, 0).otherwise(F.col("hidden")).alias("hidden"))
+    return known.select(*members.columns, difference.alias("difference"))
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: (doc_id, n_shingles, component_id, kept).
 
@@ -174,26 +201,26 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     Equal sets are merged first. While there are far more pairs to try than bucket
     members, and while it helps, each member is tried against one hub of its bucket
-    only; what is linked then counts as one. All pairs that are still apart at the end
-    are tried, by their sketches first. So a large group costs work by its size and
-    not its square, and components lose no link but those that banding misses (at
-    most 1 in 100,000).
+    only; what is linked then counts as one. All pairs of a bucket that are still apart at the
+    end are tried, by their sketches and by their differences from the hub first. So texts
+    are compared in full about as often as there are members and links; components
+    lose no link but those that banding misses (at most 1 in 100,000).
     """
     likeness = percent / 100
     bands = math.ceil(math.log(MISSED) / math.log(1 - likeness**ROWS_PER_BAND))
     docs = docs.select("doc_id", "text")
     found = stored(sketches(docs, width, bands), "sketches")
     same = found.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     same = stored(same, "shingle-sets")
-    members = same.select(F.explode("bands").alias("bucket"), "node", "sketch")
+    members = same.select(F.explode("bands").alias("bucket"), "node", "n_shingles", "sketch")
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "buckets")
     nodes = members.select("node").distinct()
     texts = stored(docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), "candidate-texts")
 
     labels = nodes.withColumn("root", F.col("node"))
-    links, size, turn, before, last = None, members.count(), 0, math.inf, False
+    links, hubs, size, turn, before, last = None, None, members.count(), 0, math.inf, False
     while not last:
         labelled = stored(members.join(labels, "node"), "labelled")
         per_root = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
@@ -204,16 +231,23 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         before = left
         labelled = labelled.join(apart.select("bucket"), "bucket", "left_semi")
         if last:
+            if hubs is not None:
+                labelled = stored(with_differences(labelled, *hubs), "differences")
             other = labelled
         else:
             other = labelled.groupBy("bucket").agg(
                 F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", "bucket", F.lit(turn))).alias("hub")).select("bucket", "hub.*")
+            other = stored(other, "hubs")
         one, two = labelled.alias("one"), other.alias("two")
         pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root"))
                          & (F.col("one.node") < F.col("two.node") if last else F.lit(True))
-                         & alike(F.col("one.sketch"), F.col("two.sketch"), likeness))
+                         & alike(F.col("one.sketch"), F.col("two.sketch"), likeness)
+                         & (may_link(F.col("one.difference"), F.col("two.difference"), percent) if last and hubs else F.lit(True)))
         pairs = pairs.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-        new = stored(verified(pairs, texts, width, percent), "links")
+        found_pairs = stored(compared(pairs, texts, width, percent), "compared")
+        new = found_pairs.where("linked").select("a", "b")
+        if not last:
+            hubs = other.select("bucket", F.col("node").alias("hub")), found_pairs
         turn += 1
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
