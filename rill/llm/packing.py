@@ -9,6 +9,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,23 @@ RUNS = "length long, from_rank long, copies long, per_sequence long, first_seque
 CACHED_WORDS = 1_000_000
 ENDS = frozenset(".,;:!?")
 
+# Byte-level tokenizers write each byte as one character: printable ones of Latin-1
+# as themselves, the others as the characters from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+
+
+def merge_form(word: str) -> str | None:
+    """How a word reaches the merges of a byte-level tokenizer, if it consists of
+    Latin letters that no normalisation changes."""
+    if not word.isalpha():
+        return None
+    if word.isascii():
+        return word
+    if max(word) < "\u0250" and word == word.lower() and is_normalized("NFC", word):
+        return word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return None
+
 
 def plain_forms(words: Iterable[str]) -> dict[str, tuple[str, str]]:
     """Each word as a lower-case stem and the punctuation mark behind it, if any."""
@@ -38,7 +56,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     It must treat runs between white space independently, ignore the case of A to Z
     and split letters from the punctuation behind them: then a rare word is encoded
-    once for all its forms. Words of the letters a to z must reach its merges unchanged.
+    once for all its forms. Words of Latin letters must reach its merges byte by byte.
     Ids are remembered for all tasks that a Python worker runs.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
@@ -50,8 +68,8 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     def learn(words: Iterable[str]) -> None:
         others = []
         for word in words:
-            if word.isascii() and word.isalpha():
-                known[word] = array("I", [token.id for token in tokenizer.model.tokenize(word)]).tobytes()
+            if form := merge_form(word):
+                known[word] = array("I", [token.id for token in tokenizer.model.tokenize(form)]).tobytes()
             else:
                 others.append(word)
         for word, code in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
