@@ -16,7 +16,7 @@ from rill.llm.common import slices
 
 DIMENSIONS = 1024
 GRAM = 3
-GRAMS_AT_ONCE = 8192
+CELLS_AT_ONCE = 8_000_000  # texts times grams
 UNKNOWN = "und"
 HELD_OUT = 8         # one in so many documents tells how well texts of known languages score
 SLACK = 0.5          # a text may score this share of what nearly all of them reach
@@ -60,9 +60,10 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     number, grams = pd.factorize(gram[whole])
     cell = owner[:len(gram)][whole]
     sums = np.zeros((len(codes), DIMENSIONS), np.float32)
-    for a in range(0, len(grams), GRAMS_AT_ONCE):
-        part = grams[a:a + GRAMS_AT_ONCE]
-        here = (number >= a) & (number < a + len(part)) if len(grams) > GRAMS_AT_ONCE else slice(None)
+    step = max(1, min(8192, CELLS_AT_ONCE // len(codes)))
+    for a in range(0, len(grams), step):
+        part = grams[a:a + step]
+        here = (number >= a) & (number < a + len(part)) if len(grams) > step else slice(None)
         counts = np.bincount(cell[here] * len(part) + number[here] - a, minlength=len(codes) * len(part))
         sums += counts.reshape(len(codes), -1).astype(np.float32) @ gram_vectors(letters, part).astype(np.float32)
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9), n_letters
