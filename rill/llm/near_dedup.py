@@ -17,7 +17,7 @@ ROWS_PER_BAND = 4
 SLOTS = 96  # the first ones serve the bands, all of them the comparison of sketches
 MISSED = 1e-5
 PAIRS_PER_MEMBER = 4
-DIFFERENCE_WORDS = 16  # of 64 bits
+DIFFERENCE_WORDS = 32  # of 64 bits
 NIBBLES = 16  # slots whose last four bits share a 64-bit number
 SKETCHES = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
@@ -127,18 +127,18 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInPandas(
-        compare, "a long, b long, linked boolean, apart int, bits array<long>, hidden int")
+        compare, "a long, b long, linked boolean, apart long, bits array<long>, hidden long")
 
 
-def may_link(one: Column, other: Column, percent: int) -> Column:
+def may_link(one: str, other: str, percent: int) -> Column:
     """Whether two members of a bucket can be similar enough, by what sets each apart from
     the bucket's hub. They differ in all these shingles but those that both sets
     of differences have, and their bit maps show how many these are at most."""
-    common = F.least(one["hidden"], other["hidden"])
+    common = F.least(f"{one}.hidden", f"{other}.hidden")
     for i in range(DIFFERENCE_WORDS):
-        common += F.bit_count(one["bits"][i].bitwiseAND(other["bits"][i]))
-    apart = one["apart"] + other["apart"] - 2 * common
-    return F.coalesce(apart * (100 + percent) <= (one["n_shingles"] + other["n_shingles"]) * (100 - percent), F.lit(True))
+        common += F.bit_count(F.col(f"{one}.bits_{i}").bitwiseAND(F.col(f"{other}.bits_{i}")))
+    apart = F.col(f"{one}.apart") + F.col(f"{other}.apart") - 2 * common
+    return apart * (100 + percent) <= (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")) * (100 - percent)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -181,14 +181,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def with_differences(members: DataFrame, hubs: DataFrame, compared_pairs: DataFrame) -> DataFrame:
-    """Bucket members with what sets them apart from their bucket's hub, as far as that was compared."""
-    pairs = members.join(hubs, "bucket", "left").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
-    known = pairs.join(compared_pairs.drop("linked"), ["a", "b"], "left")
-    nothing = F.col("node") == F.col("hub")
-    difference = F.struct("n_shingles", F.when(nothing, 0).otherwise(F.col("apart")).alias("apart"),
-                          F.when(nothing, F.array_repeat(F.lit(0).cast("long"), DIFFERENCE_WORDS)).otherwise(F.col("bits")).alias("bits"),
-                          F.when(nothing, 0).otherwise(F.col("hidden")).alias("hidden"))
-    return known.select(*members.columns, difference.alias("difference"))
+    """Bucket members with what sets them apart from their bucket's hub, which each was compared with."""
+    pairs = members.join(hubs, "bucket").withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
+    # Only the hub itself was not compared. It differs in nothing.
+    known = pairs.join(compared_pairs, ["a", "b"], "left")
+    return known.select(*members.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("apart", "hidden")),
+                        *(F.coalesce(F.col("bits")[i], F.lit(0)).alias(f"bits_{i}") for i in range(DIFFERENCE_WORDS)))
 
 
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -202,7 +200,8 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Equal sets are merged first. While there are far more pairs to try than bucket
     members, and while it helps, each member is tried against one hub of its bucket
     only; what is linked then counts as one. All pairs of a bucket that are still apart at the
-    end are tried, by their sketches and by their differences from the hub first. So texts
+    end are tried, by their differences from the hub first, or by their sketches if there was
+    no need for hubs. So texts
     are compared in full about as often as there are members and links; components
     lose no link but those that banding misses (at most 1 in 100,000).
     """
@@ -231,7 +230,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         before = left
         labelled = labelled.join(apart.select("bucket"), "bucket", "left_semi")
         if last:
-            if hubs is not None:
+            if hubs:
                 labelled = stored(with_differences(labelled, *hubs), "differences")
             other = labelled
         else:
@@ -239,10 +238,12 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                 F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", "bucket", F.lit(turn))).alias("hub")).select("bucket", "hub.*")
             other = stored(other, "hubs")
         one, two = labelled.alias("one"), other.alias("two")
-        pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root"))
-                         & (F.col("one.node") < F.col("two.node") if last else F.lit(True))
-                         & alike(F.col("one.sketch"), F.col("two.sketch"), likeness)
-                         & (may_link(F.col("one.difference"), F.col("two.difference"), percent) if last and hubs else F.lit(True)))
+        if last:
+            tried = (F.col("one.root") != F.col("two.root")) & (F.col("one.node") < F.col("two.node"))
+            tried &= may_link("one", "two", percent) if hubs else alike(F.col("one.sketch"), F.col("two.sketch"), likeness)
+        else:
+            tried = F.col("one.node") != F.col("two.node")
+        pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & tried)
         pairs = pairs.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
         found_pairs = stored(compared(pairs, texts, width, percent), "compared")
         new = found_pairs.where("linked").select("a", "b")
