@@ -79,7 +79,7 @@ def update_inbox(inbox: DataFrame, requests: DataFrame, posts: DataFrame, since_
     ``requests`` and ``posts`` hold everything up to now, ``inbox`` the state before
     ``since_ms``. Entries of pairs with a new request are dropped; if the pair still
     stands, the author's newest posts are filled in again. All other followers
-    receive the new posts. So a batch costs work by its changes and their authors.
+    receive the new posts. Both tables are read whole, but only changed entries are joined anew.
     """
     pair = ["follower_id", "author_id"]
     touched = requests.where(F.col("event_ms") >= since_ms).select("follower_id", F.col("followee_id").alias("author_id")).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rill.operators import feed
 from rill.operators.ranking import with_global_position
 from rill.session import scratch_path
+from rill.sources.catalog import newest_version
 from rill.sources.delivery import FolderStore, deliver_once
 from rill.sources.files import publish_bucketed
 from rill.tables import read_table
@@ -89,22 +90,24 @@ def feed_publish_inbox(spark: SparkSession, root: str, batches: int = 2, table_p
     """Keep a stored inbox, the newest two posts per follower and author, up to
     date while users post, follow and unfollow.
 
-    The changes are applied in ``batches`` spans of equal time. Each writes the
-    next version of the table, so readers always find a whole inbox.
+    The changes are applied in ``batches`` spans of equal time. Each writes a new
+    version of the table, named for the time before which all changes are in it, so
+    readers always find a whole inbox. Another run goes on from that time.
     """
     table_path = table_path or scratch_path(spark, "inbox")
     posts = read_table(spark, root, "posts").select("author_id", "post_key", "posted_ms")
     requests = read_table(spark, root, "follow_events")
     times = posts.select(F.col("posted_ms").alias("ms")).union(requests.select("event_ms"))
     first, last = times.agg(F.min("ms"), F.max("ms")).first()
-    inbox = spark.createDataFrame([], INBOX)
-    if first is None:
+    inbox, applied = newest_version(spark, table_path, INBOX)
+    if last is None or last < applied:
         return inbox
-    cuts = [first + (last + 1 - first) * i // batches for i in range(batches + 1)]
-    for version, (start, end) in enumerate(zip(cuts, cuts[1:]), 1):
+    first = max(first, applied)
+    cuts = sorted({first + (last + 1 - first) * i // batches for i in range(batches + 1)})
+    for start, end in zip(cuts, cuts[1:]):
         feed.update_inbox(inbox, requests.where(F.col("event_ms") < end), posts.where(F.col("posted_ms") < end),
-                          start).write.parquet(f"{table_path}/version={version}")
-        inbox = spark.read.schema(INBOX).parquet(f"{table_path}/version={version}")
+                          start).write.parquet(f"{table_path}/version={end}")
+        inbox = spark.read.schema(INBOX).parquet(f"{table_path}/version={end}")
     return inbox
 
 

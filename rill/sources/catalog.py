@@ -125,3 +125,15 @@ def replace_partitions(rows: DataFrame, table: str, root: str, partition: str) -
         spark.sql(f"ALTER TABLE {table} {place} SET LOCATION '{path}/{partition}={value}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def newest_version(spark: SparkSession, table_path: str, schema) -> tuple[DataFrame, int]:
+    """The newest finished version of a table kept as folders ``version=<number>``, and
+    its number (no rows and 0 if there is none)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS")) or []
+    version = max((int(f.getPath().getParent().getName().split("=")[1]) for f in done), default=0)
+    if not version:
+        return spark.createDataFrame([], schema), 0
+    return spark.read.schema(schema).parquet(f"{table_path}/version={version}"), version

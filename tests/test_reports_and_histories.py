@@ -49,6 +49,32 @@ def test_inbox_is_the_same_in_any_number_of_batches(spark, tmp_dir):
         assert set(map(tuple, feed.feed_publish_inbox(spark, tmp_dir, batches).collect())) == expected
 
 
+def test_stored_inbox_goes_on_with_new_changes(spark, tmp_dir):
+    def arrive(requests, posts):
+        spark.createDataFrame(requests, "event_id long, follower_id long, followee_id long, action string, event_ms long").write.mode("append").parquet(
+            f"{tmp_dir}/follow_events.parquet")
+        spark.createDataFrame([(f"{a}_{ms}", a, ms) for a, ms in posts], "post_key string, author_id long, posted_ms long").write.mode("append").parquet(
+            f"{tmp_dir}/posts.parquet")
+        return {tuple(r)[:3] for r in feed.feed_publish_inbox(spark, tmp_dir, 2, f"{tmp_dir}/inbox").collect()}
+
+    first = {(7, 1, "1_5"), (8, 1, "1_5")}
+    assert arrive([(1, 7, 1, "follow", 10), (2, 8, 1, "follow", 12)], [(1, 5)]) == first
+    assert arrive([], []) == first
+    assert arrive([(3, 8, 1, "unfollow", 30)], [(1, 40)]) == {(7, 1, "1_5"), (7, 1, "1_40")}
+
+
+def test_stored_history_goes_on_with_new_batches(spark, tmp_dir):
+    def arrive(*lines):
+        spark.createDataFrame(lines, "line_id long, batch_no int, line string").write.mode("append").parquet(f"{tmp_dir}/roster_lines.parquet")
+        found = roster_jobs.roster_history(spark, tmp_dir, f"{tmp_dir}/history").select("student_id", "age", "from_batch", "to_batch")
+        return set(map(tuple, found.collect()))
+
+    first = {(1, 20, 1, 2), (1, 21, 2, None)}
+    assert arrive((1, 1, "1,Ann,F,20,CS"), (2, 2, "1,Ann,F,21,CS")) == first
+    assert roster_jobs.roster_history(spark, tmp_dir, f"{tmp_dir}/history").count() == 2
+    assert arrive((3, 3, "1,Ann,F,22,CS"), (4, 3, "2,Bo,M,30,CS")) == {(1, 20, 1, 2), (1, 21, 2, 3), (1, 22, 3, None), (2, 30, 3, None)}
+
+
 def test_moves_between_pages(spark):
     start = dt.datetime(2026, 3, 1, 1, 50)
     seen = [(0, "a"), (20, "b"), (50, "b"), (81, "c")]  # the second view lies in the next bucket, the last in a new session
