@@ -199,11 +199,10 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     Equal sets are merged first. While there are far more pairs to try than bucket
     members, and while it helps, each member is tried against one hub of its bucket
-    only; what is linked then counts as one. All pairs of a bucket that are still apart at the
-    end are tried, by their differences from the hub first, or by their sketches if there was
-    no need for hubs. So texts
-    are compared in full about as often as there are members and links; components
-    lose no link but those that banding misses (at most 1 in 100,000).
+    only; what is linked then counts as one. All pairs of a bucket that are still apart at
+    the end are tried, first by their differences from the hub, or by their sketches if no
+    hubs were needed. So texts are compared in full about as often as there are members and
+    links. Components lose no link but those that banding misses (at most 1 in 100,000).
     """
     likeness = percent / 100
     bands = math.ceil(math.log(MISSED) / math.log(1 - likeness**ROWS_PER_BAND))
