@@ -6,7 +6,7 @@ A cell table has one row per cell version::
 
 Puts and deletes are resolved by one aggregate per version; reads pick versions
 with grouped maxima or row-number limits. Both work by cell, so a row with many
-cells is shared out, up to the join with the newest delete of each row.
+cells is shared out among tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from rill.operators.ranking import top_n_per_group
 COORDS = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
 CELL_COLUMNS = COORDS + ["ts", "value"]
+SHARES = 16  # tasks that a row's versions are dealt to when they meet its newest delete
 
 
 def surviving_versions(mutations: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def surviving_versions(mutations: DataFrame) -> DataFrame:
     ``delete_cell`` removes its exact version, ``delete_column`` the versions at
     or before its ts at its coordinates, ``delete_row`` those in every column of
     the row. A null family or qualifier is a coordinate like any other. Puts and
-    deletes meet in one aggregate; a hot row is split by its cells, and only the
-    newest delete of each row is joined.
+    deletes meet in one aggregate by cell. The newest delete of each row is copied
+    once for each share of the row's versions, so no task gets a hot row whole.
     """
     op = F.col("op")
     versions = mutations.where(op != "delete_row").groupBy(*COORDS, "ts").agg(
@@ -39,8 +40,10 @@ def surviving_versions(mutations: DataFrame) -> DataFrame:
     cut = F.max(F.when(F.col("_column"), F.col("ts"))).over(Window.partitionBy(*COORDS))
     left = versions.withColumn("_cut", cut).where(
         F.col("_put").isNotNull() & ~F.col("_gone") & (F.col("_cut").isNull() | (F.col("ts") > F.col("_cut"))))
-    rows = mutations.where(op == "delete_row").groupBy(*ROW).agg(F.max("ts").alias("_row"))
-    return (left.join(rows, ROW, "left").where(F.col("_row").isNull() | (F.col("ts") > F.col("_row")))
+    rows = mutations.where(op == "delete_row").groupBy(*ROW).agg(F.max("ts").alias("_row")).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    left = left.withColumn("_share", F.pmod(F.hash("family", "qualifier", "ts"), F.lit(SHARES)))
+    return (left.join(rows, [*ROW, "_share"], "left").where(F.col("_row").isNull() | (F.col("ts") > F.col("_row")))
             .select(*COORDS, "ts", F.col("_put.value").alias("value")))
 
 
