@@ -1,6 +1,7 @@
 """Exact duplicates by content sort: sampled splitters deal normalised texts to
 ranges, an external sort brings equal texts together, and neighbours are
-compared in full."""
+compared in full. Splitters are the beginning of a text and its digest, so that
+Spark's driver never holds a whole text."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from rill.llm.common import shuffle_partitions, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = 16
+HEAD = 16  # characters of a text in a splitter
 
 EXACT_GROUPS_SQL = f"""
 WITH t AS (SELECT doc_id, translate(coalesce(text, ''), '{UPPER}', '{LOWER}') AS norm FROM documents)
@@ -40,13 +42,15 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id"
     """
     pick = {"smallest": F.min, "largest": F.max}[keep]
     rows = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
-    ranges = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), "norm", "part")
-    run = Window.partitionBy("norm", "part")
+    rows = rows.select("*", F.substring("norm", 1, HEAD).alias("head"), F.sha2("norm", 256).alias("text_sha256"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    ranges = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), "head", "text_sha256", "part")
+    sorted_run = Window.partitionBy("head", "text_sha256", "part", "norm").orderBy("doc_id")
+    run = sorted_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = stored(ranges.select(
-        "doc_id", "part", F.sha2("norm", 256).alias("text_sha256"),
+        "doc_id", "part", "text_sha256",
         pick("doc_id").over(run).alias("run_keep"), F.count("*").over(run).alias("run_size"),
-        F.row_number().over(run.orderBy("doc_id")).alias("place")), "exact-dedup")
+        F.row_number().over(sorted_run).alias("place")), "exact-dedup")
     groups = runs.where("place = 1").groupBy("text_sha256").agg(
         pick("run_keep").alias("keep_id"), F.sum("run_size").alias("group_size"))
     return runs.join(groups, "text_sha256").select(
