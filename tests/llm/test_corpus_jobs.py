@@ -176,6 +176,23 @@ def test_fingerprints_recover_the_share_of_paragraphs(docs, texts, empty):
     assert fingerprints.compare_versions(empty).isEmpty()
 
 
+def test_stored_fingerprints_are_enough_to_compare_texts(docs, texts):
+    rows = docs.sort("doc_id").collect()
+    found = by_id(fingerprints.compare_versions(docs))
+    ids = [r["doc_id"] for r in rows]
+    stored = [found[i]["fingerprint"] for i in ids]
+    assert list(fingerprints.alike(stored, [found[i]["edited_fingerprint"] for i in ids])) == [found[i]["near_edited"] for i in ids]
+    assert list(fingerprints.alike(stored, stored[-1:] + stored[:-1])) == [found[i]["near_next"] for i in ids]
+    assert len(set(stored)) == len({t or "" for t in texts})
+
+
+def test_a_text_is_cut_alike_after_any_other():
+    text = "a b c d e f g h i j k l m n o p"
+    owner, digest = fingerprints.paragraph_digests([text, "x", text, "yz", " " + text, "q", " " + text])
+    same = [set(digest[owner == i]) for i in range(7)]
+    assert same[0] == same[2] and same[4] == same[6]
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     letters = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "абвгде"}
@@ -241,7 +258,23 @@ def test_names_of_whole_pages_and_sections_keep_their_text():
             '<p>one</p><section id="related-work">two</section><section id="search-methods">three</section>'
             '<div class="wide comments">four</div></article></body></html>')
     assert web_text.main_text(web_text.page_lines(page), []) == "one two three"
-    assert web_text.page_lines('<body class="sidebar"><main class="search">text</main></body>') == [("text", True)]
+    assert web_text.page_lines('<body class="sidebar"><main class="search">text</main></body>') == [("text", True, "")]
+
+
+def test_neighbours_tell_comment_sections_from_titled_ones(spark):
+    # Made-up pages: ids made from titles occur on one page, that of the comments on all.
+    page = '<article><p>{}</p><section id="{}"><h2 id="advertising">{}</h2></section><section id="comments">me too</section></article>'
+    rows = [(i, f"http://e.x/{i}", page.format(*words)) for i, words in enumerate([
+        ("one", "search", "Finding"), ("two", "methods", "Ways"), ("three", "notices", "Signs")])]
+    rows[1] = (1, rows[1][1], rows[1][2].replace("advertising", "ways"))
+    rows.append((9, "http://f.x/", '<article><section id="search">alone</section></article>'))
+    found = {r["page_id"]: r["text"] for r in web_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "one Finding", 1: "two Ways", 2: "three Signs", 9: "alone"}
+
+
+def test_elements_within_a_line_do_not_split_words():
+    page = "<article><p>The <acronym>WHO</acronym>. H<big>2</big>O, a<img src=x>b <my-mark>c</my-mark>d</p>e<br>f</article>"
+    assert [line.text for line in web_text.page_lines(page)] == ["The WHO. H2O, ab cd", "e", "f"]
 
 
 def test_near_copies_of_a_page_keep_their_text(spark):
