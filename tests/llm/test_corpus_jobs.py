@@ -241,6 +241,28 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, docs, texts,
     assert language_model.score_texts(empty, F.lit(False)).isEmpty()
 
 
+def test_language_model_prefers_texts_to_their_shuffled_words(spark):
+    # Made-up language: each word is followed by one of three others.
+    rng = random.Random(11)
+    after = {w: rng.sample(WORDS, 3) for w in WORDS}
+    rows = []
+    for i in range(400):
+        words = [rng.choice(WORDS)]
+        while len(words) < 30:
+            words.append(rng.choice(after[words[-1]]))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(rng.sample(words, 30)))]
+    table = spark.createDataFrame([r for r in rows if r[0] % 2 == 0 or r[0] >= 700], "doc_id long, text string")
+    found = by_id(language_model.score_texts(table, F.col("doc_id") >= 700))
+    assert all(found[i]["score"] > found[i + 1]["score"] + 5 for i in range(700, 800, 2))
+    train = [w for i, t in rows if i < 700 and i % 2 == 0 for w in [*t.split(), ""]]
+    count = {w: train.count(w) for w in set(train)}
+    for i, text in rows:
+        if i in found:
+            tokens = [*text.split(), ""]
+            assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (31, sum(w in count for w in tokens), len(train))
+            assert found[i]["base_score"] == pytest.approx(sum(np.log10((count.get(w, 0) + 1) / (len(train) + len(count) + 1)) for w in tokens))
+
+
 def test_page_text(spark):
     # Made-up pages: with an article element, and with a template that only neighbours reveal.
     article = ('<html><head><title>t</title></head><body><nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one<b>two</b>'
