@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rill.operators.ranking import with_global_position
+
+INTS = 2**31
+
 
 def well_formed_points(points: DataFrame, dims: int, features: str = "features", label: str = "label") -> DataFrame:
     """Points with exactly ``dims`` non-null features and a label of +1 or -1."""
@@ -77,17 +81,28 @@ def predict_logistic(model, points: DataFrame, features: str = "features") -> Da
             .drop("_v", "rawPrediction", "prediction"))
 
 
-def fit_als(ratings: DataFrame, user: str, item: str, rating: str, rank: int = 10, iterations: int = 5,
-            reg: float = 0.01, seed: int = 42):
-    """MLlib ALS (explicit ratings; the regularisation is scaled by each
-    row's rating count). Ids must fit in an int; larger ids need a dense
-    re-numbering first."""
+def with_int_ids(ratings: DataFrame, user: str, item: str) -> DataFrame:
+    """Adds ``_u`` and ``_i``, the ints by which ALS knows users and items: the
+    ids themselves, or their places in order if any id of that column is too
+    large for an int."""
+    low_u, high_u, low_i, high_i = ratings.agg(F.min(user), F.max(user), F.min(item), F.max(item)).first()
+    for column, number, low, high in ((user, "_u", low_u, high_u), (item, "_i", low_i, high_i)):
+        if low is None or -INTS <= low and high < INTS:
+            ratings = ratings.withColumn(number, F.col(column).cast("int"))
+        else:
+            ids = with_global_position(ratings.sparkSession, ratings.select(column).distinct(), [column], number)
+            ratings = ratings.join(ids.withColumn(number, F.col(number).cast("int")), column, "left")
+    return ratings
+
+
+def fit_als(ratings: DataFrame, rating: str, rank: int = 10, iterations: int = 5, reg: float = 0.01, seed: int = 42):
+    """MLlib ALS over ``with_int_ids`` (explicit ratings; the regularisation is
+    scaled by each row's rating count)."""
     from pyspark.ml.recommendation import ALS
 
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="_u", itemCol="_i", ratingCol=rating,
               seed=seed, coldStartStrategy="nan")
-    data = ratings.select(F.col(user).cast("int").alias("_u"), F.col(item).cast("int").alias("_i"), rating)
-    return als.fit(data)
+    return als.fit(ratings.select("_u", "_i", rating))
 
 
 def factor_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, user: str = "user",
@@ -102,14 +117,14 @@ def factor_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
 
 
 def factor_errors(ratings: DataFrame, model, user: str, item: str, rating: str) -> DataFrame:
-    """How well an ALS model reproduces the ratings of each user and each item:
-    ``(side, id, factors, pairs, rmse)``. One pass over the ratings serves both sides."""
-    users = model.userFactors.select(F.col("id").cast("long").alias(user), F.col("features").cast("array<double>").alias("_uf"))
-    items = model.itemFactors.select(F.col("id").cast("long").alias(item), F.col("features").cast("array<double>").alias("_if"))
+    """How well an ALS model reproduces the ratings (``with_int_ids``) of each user and each
+    item: ``(side, id, factors, pairs, rmse)``. One pass over the ratings serves both sides."""
+    users = model.userFactors.select(F.col("id").alias("_u"), F.col("features").cast("array<double>").alias("_uf"))
+    items = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").cast("array<double>").alias("_if"))
     product = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     sides = F.inline(F.array(
         F.struct(F.lit("user").alias("side"), F.col(user).alias("id"), F.col("_uf").alias("factors")),
         F.struct(F.lit("item").alias("side"), F.col(item).alias("id"), F.col("_if").alias("factors"))))
-    errors = ratings.join(users, user).join(items, item).withColumn("_squared", F.pow(F.col(rating) - product, 2))
+    errors = ratings.join(users, "_u").join(items, "_i").withColumn("_squared", F.pow(F.col(rating) - product, 2))
     return errors.select("_squared", sides).groupBy("side", "id").agg(
         F.any_value("factors").alias("factors"), F.count("*").alias("pairs"), F.sqrt(F.avg("_squared")).alias("rmse"))

@@ -55,15 +55,13 @@ def rated_pairs(spark: SparkSession, root: str) -> DataFrame:
 def ml_als(spark: SparkSession, root: str, rank: int = 10, iterations: int = 5, reg: float = 0.01) -> DataFrame:
     """Factorise the (user, item) mean-rating matrix with ALS and predict
     every rated pair."""
-    pairs = rated_pairs(spark, root)
-    model = ml.fit_als(pairs, "user_id", "item_id", "rating", rank, iterations, reg)
-    scored = model.transform(pairs.withColumns({"_u": F.col("user_id").cast("int"),
-                                                "_i": F.col("item_id").cast("int")}))
+    pairs = ml.with_int_ids(rated_pairs(spark, root), "user_id", "item_id")
+    scored = ml.fit_als(pairs, "rating", rank, iterations, reg).transform(pairs)
     return scored.select("user_id", "item_id", "rating", F.col("prediction").cast("double"))
 
 
 def ml_factor_rmse(spark: SparkSession, root: str, rank: int = 10, iterations: int = 5, reg: float = 0.01) -> DataFrame:
     """Factors of every user and item, and how well they reproduce the ratings."""
-    pairs = rated_pairs(spark, root)
-    model = ml.fit_als(pairs, "user_id", "item_id", "rating", rank, iterations, reg)
+    pairs = ml.with_int_ids(rated_pairs(spark, root), "user_id", "item_id")
+    model = ml.fit_als(pairs, "rating", rank, iterations, reg)
     return ml.factor_errors(pairs, model, "user_id", "item_id", "rating")

@@ -32,6 +32,18 @@ def test_als_beats_the_global_mean(spark, root):
     assert rmse <= 0.8 * base
 
 
+def test_factor_models_take_ids_beyond_an_int(spark, small_root, tmp_dir):
+    shifted = spark.read.parquet(f"{small_root}/ratings.parquet").withColumns(
+        {"user_id": F.col("user_id") + 10**12, "item_id": F.col("item_id") * 10**9})
+    shifted.write.parquet(f"{tmp_dir}/ratings.parquet")
+    pairs = ml.rated_pairs(spark, tmp_dir)
+    out = ml.ml_als(spark, tmp_dir)
+    assert sorted(out.select(*pairs.columns[:2]).collect()) == sorted(pairs.select(*pairs.columns[:2]).collect())
+    mean = pairs.agg(F.avg("rating")).first()[0]
+    error, base = out.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)), F.avg(F.pow(F.col("rating") - mean, 2))).first()
+    assert error <= 0.64 * base
+
+
 def test_held_out_accuracy(spark, root):
     from rill.operators import ml as mlops
 
