@@ -42,6 +42,9 @@ def test_factor_models_take_ids_beyond_an_int(spark, small_root, tmp_dir):
     mean = pairs.agg(F.avg("rating")).first()[0]
     error, base = out.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)), F.avg(F.pow(F.col("rating") - mean, 2))).first()
     assert error <= 0.64 * base
+    found = ml.ml_factor_rmse(spark, tmp_dir)
+    assert {r["id"] for r in found.where("side = 'user'").collect()} == {r["user_id"] for r in pairs.collect()}
+    assert {r["id"] for r in found.where("side = 'item'").collect()} == {r["item_id"] for r in pairs.collect()}
 
 
 def test_held_out_accuracy(spark, root):
