@@ -16,12 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+ROWS_OUT = 50_000
+
+
+def in_order(chunks: Iterator[pd.DataFrame], order: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns ``order`` (numbers) of all chunks, and the places of their rows
+    when sorted by them. Nothing else of the rows is held."""
+    values = [np.concatenate(parts) for parts in zip(*([c[o].to_numpy(copy=True) for o in order] for c in chunks))]
+    return values, np.lexsort(values[::-1]) if values else np.zeros(0, np.int64)
+
 
 def running_counts(occurrences: DataFrame, key: str, order: list[str], seeds: dict | None = None,
                    out: str = "running") -> DataFrame:
     """One output row per input row: the number of rows of its key seen so
-    far (plus the key's seed), in ``order`` within a batch and in arrival
-    order across batches."""
+    far (plus the key's seed), in ``order`` (numbers) within a batch and in
+    arrival order across batches."""
     seeds = dict(seeds or {})
     cols = [key, *order]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in occurrences.select(*cols).schema.fields)
@@ -29,14 +38,12 @@ def running_counts(occurrences: DataFrame, key: str, order: list[str], seeds: di
 
     def fold(k, chunks: Iterator[pd.DataFrame], state: GroupState):
         base = state.get[0] if state.exists else int(seeds.get(k[0], 0))
-        frames = [c[order] for c in chunks]
-        batch = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=order)
-        batch = batch.sort_values(order, kind="mergesort")
-        n = len(batch)
-        batch.insert(0, key, k[0])
-        batch[out] = base + np.arange(1, n + 1, dtype="int64")
-        state.update((base + n,))
-        yield batch
+        values, places = in_order(chunks, order)
+        state.update((base + len(places),))
+        for at in range(0, len(places), ROWS_OUT):
+            rows = places[at:at + ROWS_OUT]
+            running = np.arange(base + at + 1, base + at + len(rows) + 1, dtype="int64")
+            yield pd.DataFrame({key: k[0], **{o: v[rows] for o, v in zip(order, values)}, out: running})
 
     return occurrences.select(*cols).groupBy(key).applyInPandasWithState(
         fold, out_schema, "count long", "append", GroupStateTimeout.NoTimeout)

@@ -2,12 +2,16 @@
 the final result equals the batch answer, with nothing lost or repeated."""
 
 import os
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rill.plans import streams
 from rill.plans.text import word_count
+from rill.streaming import state
 from tests.conftest import data_root
 
 
@@ -86,3 +90,14 @@ def test_stream_with_no_input_yet_returns_an_empty_result(spark, tmp_dir):
     os.makedirs(os.path.join(stage, "text_lines.parquet"))
     out = streams.stream_running_word_total(spark, stage)
     assert out.columns == ["word", "total"] and out.count() == 0
+
+
+def test_rows_of_a_frequent_word_take_little_memory():
+    lines = np.random.default_rng(5).permutation(1_000_000)
+    chunks = (pd.DataFrame({"word": "the", "line_id": lines[i:i + 10_000], "position": np.int32(1)}) for i in range(0, len(lines), 10_000))
+    tracemalloc.start()
+    (found, _), places = state.in_order(chunks, ["line_id", "position"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found[places] == np.arange(len(lines))).all()
+    assert peak < 50 * len(lines)
