@@ -97,6 +97,20 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert [found[i]["component_id"] for i in range(400)] == linked([shingles(t, 3) for _, t in rows], 85)
 
 
+def test_repeated_links_of_a_node_are_thinned_before_the_joins(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, purpose):
+        table = common.stored(df, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    links = spark.range(0, 300 * 20, 1, 20).selectExpr("id div 300 AS a", "20 + id % 300 AS b")  # 300 nodes, each linked in every task
+    assert near_dedup.components(links).where("root = 0").count() == 320
+    assert sizes[0] < 1000
+
+
 def test_superminhash_estimates_likeness():
     a, b = (common.mix(np.arange(s, s + 1000, dtype=np.uint64)) for s in (0, 200))
     x, y = near_dedup.superminhash([a, b], 256)
