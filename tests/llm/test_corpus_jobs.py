@@ -161,6 +161,20 @@ def test_subwords_decode_to_the_text(docs, texts, empty):
     assert subwords.segment(empty, path).isEmpty()
 
 
+def test_short_and_long_chunks_merge_alike():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        segmenter = subwords.Segmenter(file.read(), 0.2)
+    rng = random.Random(3)
+    skips = set()
+    for _ in range(3000):
+        chunk = subwords.GAP + "".join(rng.choices("aabeeilnorst", k=rng.randrange(30)))
+        draw = rng.randrange(2**64)
+        found = segmenter.merge(chunk, segmenter.passed(draw), draw)
+        assert found == segmenter.merge_long(chunk, segmenter.passed(draw), draw)
+        skips.add(len(found[1]))
+    assert {0, 1, 2, 3} <= skips
+
+
 def test_each_occurrence_of_a_word_is_cut_anew():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         segmenter = subwords.Segmenter(file.read(), 0.1)
