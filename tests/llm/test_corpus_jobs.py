@@ -175,6 +175,25 @@ def test_short_and_long_chunks_merge_alike():
     assert {0, 1, 2, 3} <= skips
 
 
+def test_texts_cut_together_have_the_ids_of_single_chunks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        segmenter = subwords.Segmenter(file.read(), 0.3)
+    rng = random.Random(5)
+    # Made-up texts with spaces, signs for a space, characters without a piece and long words.
+    texts = ["", "x" * 300, *("".join(rng.choices("aet \n▁é\ue000\U0001f600", k=rng.randrange(80))) for _ in range(200))]
+    for place, (text, found) in enumerate(zip(texts, segmenter.encode_all(texts, list(range(len(texts)))))):
+        expected, turn = [], 0
+        start = int(subwords.mix(np.array([place ^ segmenter.seed], np.uint64))[0])
+        for n, plain in enumerate(f" {text}".split(subwords.GAP) if text else ()):
+            expected += [segmenter.bytes[b] for b in subwords.GAP.encode()] if n else []
+            for chunk in subwords.CHUNK.findall(plain.replace(" ", subwords.GAP)):
+                draw = int(subwords.mix(np.array([(start + turn) % 2**64], np.uint64))[0])
+                for piece in segmenter.merge_long(chunk, segmenter.passed(draw), draw)[0]:
+                    expected += [segmenter.ids[piece]] if piece in segmenter.ids else [segmenter.bytes[b] for b in piece.encode()]
+                turn += 1
+        assert found.tolist() == expected
+
+
 def test_each_occurrence_of_a_word_is_cut_anew():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         segmenter = subwords.Segmenter(file.read(), 0.1)
