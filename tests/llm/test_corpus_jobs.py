@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -394,3 +395,17 @@ def test_audit_finds_damaged_records(spark):
     assert sorted((r["file"], r["offset"], r["status"]) for r in found.collect()) == [
         ("f1", 500_000, "changed"), ("f2", 1_000_000, "missing"), ("f9", 7, "extra")]
     assert fixity.audit(spark.createDataFrame(good, schema), spark.createDataFrame(good, schema)).isEmpty()
+
+
+def test_words_are_spelled_in_bounded_memory():
+    words = [b"", *(b"%d" % (i % 50_000) for i in range(200_000))]
+    tracemalloc.start()
+    grams, uses = language_model.spelled_grams(words, np.ones(len(words), np.int64))
+    language_model.word_keys(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    owner, gram = language_model.spelled(words)
+    expected, counts = np.unique(gram, return_counts=True)
+    assert np.array_equal(grams, expected) and np.array_equal(uses, counts)
+    # Spelling all words at once takes about twice as much.
+    assert peak < 5 * gram.nbytes
