@@ -347,6 +347,17 @@ def test_elements_within_a_line_do_not_split_words():
     assert [line.text for line in web_text.page_lines(page)] == ["The WHO. H2O, ab cd", "e", "f"]
 
 
+def test_articles_lose_named_lines_that_both_neighbours_share(spark):
+    # Made-up pages: each article has the same request, and quotes the same passage in a plain paragraph.
+    page = '<article><p>{}</p><div class="teaser"><p>Read this in our app</p></div><p>often quoted</p><p class="lead">{}</p></article>'
+    rows = [(i, f"http://e.x/{i}", page.format(*words)) for i, words in enumerate([
+        ("first story of the day", "on two pages"), ("second story, not so long", "on two pages"),
+        ("third story about the sea", "its end, told at length"), ("fourth story about a hill", "the view from up there")])]
+    found = {r["page_id"]: r["text"] for r in web_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "second story, not so long often quoted on two pages"
+    assert found[2] == "third story about the sea often quoted its end, told at length"
+
+
 def test_near_copies_of_a_page_keep_their_text(spark):
     # Made-up pages: three versions of one text, then another page with the same template.
     story = "".join(f"<p>{' '.join(WORDS[i:i + 12])}</p>" for i in range(5))
