@@ -311,6 +311,16 @@ def test_language_model_prefers_texts_to_their_shuffled_words(spark):
             assert found[i]["base_score"] == pytest.approx(sum(np.log10((count.get(w, 0) + 1) / (len(train) + len(count) + 1)) for w in tokens))
 
 
+def test_common_words_get_more_tables_than_fixed_phrases():
+    # Word 0 follows each of 200 words, 40 times; word 1 follows only word 7, as often.
+    before = np.array([*range(200), 7, *range(200)])
+    word = np.array([0] * 200 + [1] + [2 + u for u in range(200)])
+    counts = np.array([40] * 201 + [1] * 200)
+    tables = language_model.seat_words(before, word, counts, 1.0, np.random.default_rng(3))
+    assert (tables >= 1).all() and (tables <= counts).all()
+    assert tables[:200].mean() > 3 and tables[200] == 1 and (tables[201:] == 1).all()
+
+
 def test_page_text(spark):
     # Made-up pages: with an article element, and with a template that only neighbours reveal.
     article = ('<html><head><title>t</title></head><body><nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one<b>two</b>'
