Sessions: events are joined to their session once

Symptom: click_user_sessions moved the page views through 13 shuffles, far more data than the table holds.
Evidence: On 700,000 views it wrote 60 MB of shuffle data and read 95 MB. The plan built the sorted events three times: for the sessions, for their ids and for the distinct pages.
Fix: Sessions are known by their start, so events need no numbered ids. One row per user and time bucket says where a session goes on from an earlier bucket; the events take that start in one join and are then grouped directly.
Effect: at 1 GB of input CPU 350 -> 225 s, shuffle 0.62 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1084 -> 768 s, shuffle 3.62 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 640 MB; with hot keys, at 1 GB of input CPU 337 -> 254 s, shuffle 0.62 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -3,9 +3,9 @@ event exceeds ``gap``; a gap of exactly ``gap`` continues the session).
 
 Sessions are cut in two levels so that no key has to be sorted whole in one
 task: first inside each (key, time bucket) group, with buckets several gaps
-long, then the per-bucket pieces (a few rows per key and bucket) are
-stitched across bucket edges. The result is exactly that of sorting each
-key's events and cutting at every gap.
+long, then the buckets (one row for each) are linked where a session goes
+on across their edge. The result is exactly that of sorting each key's
+events and cutting at every gap.
 """
 
 from __future__ import annotations
@@ -34,35 +34,35 @@ def sessionize(events: DataFrame, key: str, ts: str, gap: str = "30 minutes", bu
     bucket_us = _seconds(bucket) * 1_000_000
     if bucket_us < gap_us:
         raise ValueError("bucket must be at least as long as the gap")
-    ev = events.select(key, ts, *([distinct_of] if distinct_of else [])).where(F.col(ts).isNotNull())
-    ev = ev.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_b", F.floor(F.col("_us") / bucket_us))
+    of = F.col(distinct_of) if distinct_of else F.lit(None)
+    ev = events.where(F.col(ts).isNotNull()).select(key, F.unix_micros(F.col(ts)).alias("_us"), of.alias("_of"))
+    # Key and bucket as one struct, so that a missing key also finds its own buckets in the join.
+    ev = ev.select(F.struct(key, F.floor(F.col("_us") / bucket_us).alias("_b")).alias("_at"), "_us", "_of")
 
-    # Level 1: sessions inside each (key, bucket).
-    w1 = Window.partitionBy(key, "_b").orderBy("_us")
-    ev = ev.withColumn("_prev", F.lag("_us").over(w1))
-    ev = ev.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_us), 1).otherwise(0))
-    ev = ev.withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = ev.groupBy(key, "_b", "_local").agg(
-        F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.count(F.lit(1)).alias("_n"))
+    # Level 1: sessions inside each (key, bucket), known by their start.
+    inside = Window.partitionBy("_at").orderBy("_us")
+    before = F.lag("_us").over(inside)
+    ev = ev.withColumn("_new", F.when(before.isNull() | (F.col("_us") - before > gap_us), F.col("_us")))
+    ev = ev.withColumn("_start", F.max("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
 
-    # Level 2: stitch pieces whose gap to the previous piece is within ``gap``.
-    w2 = Window.partitionBy(key).orderBy("_start")
-    pieces = pieces.withColumn("_prev_end", F.lag("_end").over(w2))
-    pieces = pieces.withColumn(
-        "_brk", F.when(F.col("_prev_end").isNull() | (F.col("_start") - F.col("_prev_end") > gap_us), 1).otherwise(0))
-    pieces = pieces.withColumn("_sid", F.sum("_brk").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = pieces.groupBy(key, "_sid").agg(
-        F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").cast("long").alias("events"))
-    out = sessions.select(
-        key, "_sid",
+    # Level 2: where a bucket's first piece goes on from an earlier bucket, it takes that session's start.
+    buckets = ev.groupBy("_at").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"), F.max("_us").alias("_end"))
+    buckets = buckets.select("_at.*", "_first", "_last", "_end")
+    across = Window.partitionBy(key).orderBy("_b")
+    buckets = buckets.withColumn("_goes_on", F.coalesce(F.col("_first") - F.lag("_end").over(across) <= gap_us, F.lit(False)))
+    opened = F.when(~F.col("_goes_on") | (F.col("_last") > F.col("_first")), F.col("_last"))
+    buckets = buckets.withColumn("_from", F.max(opened).over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    links = buckets.where("_goes_on").select(F.struct(key, "_b").alias("_at"), "_first", "_from")
+    start = F.when(F.col("_start") == F.col("_first"), F.col("_from")).otherwise(F.col("_start"))
+    ev = ev.join(links, "_at", "left").select(f"_at.{key}", start.alias("_start"), "_of", F.col("_us").alias("_end"), F.lit(1).alias("_n"))
+
+    if distinct_of:
+        ev = ev.groupBy(key, "_start", "_of").agg(F.max("_end").alias("_end"), F.sum("_n").alias("_n"))
+    sessions = ev.groupBy(key, "_start").agg(F.max("_end").alias("_end"), F.sum("_n").alias("events"), F.count("_of").alias("_distinct"))
+    return sessions.select(
+        key,
         F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros("_end").alias("session_end"),
         ((F.col("_end") - F.col("_start")) / 1000).cast("long").alias("duration_ms"),
-        "events")
-    if distinct_of:
-        per_piece = ev.select(key, "_b", "_local", distinct_of).distinct()
-        ids = pieces.select(key, "_b", "_local", "_sid")
-        counted = (per_piece.join(ids, [key, "_b", "_local"]).groupBy(key, "_sid")
-                   .agg(F.countDistinct(distinct_of).alias("distinct")))
-        out = out.join(counted, [key, "_sid"], "left")
-    return out.drop("_sid")
+        "events",
+        *([F.when(F.col(key).isNotNull(), F.col("_distinct")).alias("distinct")] if distinct_of else []))

@@ -177,6 +177,30 @@ def test_closure_on_a_cycle_and_branches(spark):
     assert got == expected
 
 
+def test_sessions_over_many_buckets_with_missing_keys_and_values(spark):
+    rnd = random.Random(8)
+    events = [(k, dt.datetime(1969, 12, 31) + dt.timedelta(minutes=m), rnd.choice(["x", "y", "z", None]))
+              for k in (None, 1, 2) for m in sorted(rnd.choices(range(4000), k=330))]
+    events += [(3, dt.datetime(2026, 1, 1), None), (3, dt.datetime(2026, 1, 1), None), (3, None, "x"), (4, None, "x")]
+    expected, last = [], None
+    for k, at, value in (e for e in events if e[1]):
+        if last and last[0] == k and at - last[2] <= dt.timedelta(minutes=30):
+            last[2], last[3], last[4] = at, last[3] + 1, last[4] | {value}
+        else:
+            last = [k, at, at, 1, {value}]
+            expected.append(last)
+    found = sessionize(spark.createDataFrame(events, "key long, ts timestamp, value string").repartition(5), "key", "ts", distinct_of="value")
+    got = {(r["key"], r["session_start"]): (r["session_end"], r["events"], r["distinct"]) for r in found.collect()}
+    assert len(got) == len(expected) > 20 and max(e[2] - e[1] for e in expected) > dt.timedelta(hours=6)
+    assert got == {(k, a): (b, n, len(v - {None}) if k else None) for k, a, b, n, v in expected}
+
+
+def test_sessions_sort_the_events_twice_at_most(spark):
+    events = spark.range(9).selectExpr("id AS key", "timestamp_seconds(id) AS ts", "string(id) AS value")
+    plan = sessionize(events, "key", "ts", distinct_of="value")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 2 and plan.count("Join") == 1
+
+
 def test_sessions_match_brute_force_with_a_hot_key(spark):
     rnd = random.Random(5)
     t0 = dt.datetime(2026, 3, 1)
