@@ -102,15 +102,25 @@ SELECT window_start, count(*)::BIGINT AS lines FROM w GROUP BY 1
 def stream_window_concat(spark: SparkSession, root: str, checkpoint: str | None = None,
                          output: str | None = None) -> DataFrame:
     """All tokens of each 15-minute window (sliding every 5 minutes) joined
-    with ``-`` in (time, line, position) order, with their number."""
+    with ``-`` in (time, line, position) order, with their number.
+
+    The stream keeps every token once, in its own five minutes; windows are put
+    together from three such texts in each micro-batch's complete result."""
     run = StreamRun(spark, "window_concat", checkpoint, output)
     occ = word_occurrences(_lines(spark, root), keep=["sent_ts", "line_id"], position="pos")
-    agg = occ.groupBy(F.window("sent_ts", "15 minutes", "5 minutes").alias("w")).agg(
+    agg = occ.groupBy(F.window("sent_ts", "5 minutes").start.alias("start")).agg(
         F.sort_array(F.collect_list(F.struct("sent_ts", "line_id", "pos", "word"))).alias("_t"))
-    result = agg.select(F.col("w.start").alias("window_start"), F.size("_t").cast("long").alias("tokens"),
-                        F.array_join(F.transform("_t", lambda t: t["word"]), "-").alias("joined"))
-    run_batches(result, run, "complete")
-    return read_last(spark, run, result.schema)
+    texts = agg.select("start", F.size("_t").cast("long").alias("tokens"),
+                       F.array_join(F.transform("_t", lambda t: t["word"]), "-").alias("joined"))
+
+    def windows(batch: DataFrame) -> DataFrame:
+        three = batch.groupBy(F.window("start", "15 minutes", "5 minutes").alias("w")).agg(
+            F.sum("tokens").alias("tokens"), F.sort_array(F.collect_list(F.struct("start", "joined"))).alias("_t"))
+        return three.select(F.col("w.start").alias("window_start"), "tokens",
+                            F.array_join(F.transform("_t", lambda t: t["joined"]), "-").alias("joined"))
+
+    run_batches(texts, run, "complete", per_batch=windows)
+    return read_last(spark, run, "window_start timestamp, tokens bigint, joined string")
 
 
 STREAM_WINDOW_CONCAT_SQL = f"""

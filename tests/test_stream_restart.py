@@ -75,6 +75,32 @@ def test_batch_word_counts_do_not_carry_over(spark, tmp_dir):
     assert sorted(summed.collect()) == sorted(expected.select("word", "count").collect())
 
 
+def test_window_texts_keep_each_token_once_and_survive_a_restart(spark, tmp_dir, monkeypatch):
+    # Made-up chat lines: without a time or text, with equal ids and times, and late ones in the second file.
+    start = pd.Timestamp("2026-03-01 10:00")
+    lines = [(1, 0, "a  b"), (2, 299, "C"), (2, 300, "d e"), (3, 300, ""), (4, 300, None), (5, None, "lost"), (7, 901, "f"), (6, 901, "g")]
+    late = [(9, 10, "late"), (2, 299, "C"), (8, 2000, " ")]
+    os.makedirs(f"{tmp_dir}/text_lines.parquet")
+    plans = []
+    run_batches = streams.run_batches
+    monkeypatch.setattr(streams, "run_batches", lambda stream, *a, **b: plans.append(
+        stream._jdf.queryExecution().analyzed().toString()) or run_batches(stream, *a, **b))
+    for i, part in enumerate((lines, late)):
+        frame = pd.DataFrame({"line_id": [x[0] for x in part], "sent_ts": [start + pd.Timedelta(seconds=x[1]) if x[1] is not None else None for x in part],
+                              "sender": "s", "channel": "c", "line": [x[2] for x in part]})
+        frame.astype({"sent_ts": "datetime64[us]"}).to_parquet(f"{tmp_dir}/text_lines.parquet/{i}.parquet")
+        found = streams.stream_window_concat(spark, tmp_dir, f"{tmp_dir}/checkpoint", f"{tmp_dir}/output").collect()
+        seen = sorted((x[1], x[0], pos, word) for x in lines + late * i if x[1] is not None and x[2]
+                      for pos, word in enumerate(x[2].split()))
+        want = {}
+        for first in range(-600, 2100, 300):
+            words = [word for at, _, _, word in seen if first <= at < first + 900]
+            if words:
+                want[start + pd.Timedelta(seconds=first)] = (len(words), "-".join(words))
+        assert {pd.Timestamp(r["window_start"]): (r["tokens"], r["joined"]) for r in found} == want
+    assert len(want) == 6 and not any("Expand" in plan for plan in plans)
+
+
 def test_session_updates_emit_one_row_per_touched_key(spark, root):
     updates = streams.stream_session_updates(spark, root, timeout="2 seconds")
     rows = updates.collect()
